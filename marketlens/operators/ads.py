@@ -15,7 +15,7 @@ from marketlens.operators.campaigns import campaign_tokens, split_measures
 from marketlens.operators.catalogue import catalogue_by_sku
 from marketlens.operators.resolve import attach_models, resolve_tokens
 from marketlens.schemas import CAMPAIGN_SUMS, DISPLAY_AD_SUMS, PRODUCT_AD_SUMS, SPLIT_MEASURES
-from marketlens.session import bounded_broadcast, cut_lineage
+from marketlens.session import bounded_broadcast
 
 
 def nonzero_spend(df: DataFrame, column: str = "spend") -> DataFrame:
@@ -33,9 +33,9 @@ def with_ratios(df: DataFrame) -> DataFrame:
 
 def exact_sku_models(ad_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add model_no from the first catalogue row with exactly the row's sku."""
-    lookup = bounded_broadcast(cut_lineage(
+    lookup = bounded_broadcast(
         catalogue_by_sku(catalogue).filter(F.col("sku").isNotNull())
-        .select("sku", "model_no")))
+        .select("sku", "model_no"))
     return ad_rows.join(lookup, "sku", "left")
 
 
@@ -107,8 +107,8 @@ def unresolved_campaign_tokens(ad_fact: DataFrame, catalogue: DataFrame) -> Data
 
 def unmatched_ad_skus(ad_fact: DataFrame, catalogue: DataFrame) -> DataFrame:
     """A/D rows whose sku is null or absent from the catalogue, with their spend."""
-    known = bounded_broadcast(cut_lineage(
-        catalogue.filter(F.col("sku").isNotNull()).select("sku").distinct()))
+    known = bounded_broadcast(
+        catalogue.filter(F.col("sku").isNotNull()).select("sku").distinct())
     rows = ad_fact.filter(F.col("kind").isin("A", "D")).join(known, "sku", "left_anti")
     return (rows.groupBy("country", "account", "kind", "sku")
             .agg(F.count(F.lit(1)).alias("ad_rows"),

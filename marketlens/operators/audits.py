@@ -11,7 +11,7 @@ from marketlens.functions.amounts import (parse_integer, parse_localised_amount,
 from marketlens.schemas import (AD_COUNT_COLUMNS, AD_MONEY_COLUMNS, ALL_KINDS,
                                 SETTLEMENT_MEASURES)
 from marketlens.sources import lines as L
-from marketlens.session import bounded_broadcast, cut_lineage
+from marketlens.session import bounded_broadcast
 
 
 def _ad_parse(c: str):
@@ -57,12 +57,11 @@ def file_status_report(report_files: DataFrame, raw_settlements: DataFrame,
     stats = _per_file(raw_settlements, SETTLEMENT_MEASURES,
                       lambda c: parse_localised_amount(F.col(c))) \
         .unionByName(_per_file(raw_ads, AD_MEASURE_COLUMNS, _ad_parse))
-    stats = cut_lineage(stats)
     fn = F.col("file_name")
     kind = names.kind(fn)
     located = located_headers.select("file_name", "header_line")
     joined = (report_files.select("file_name")
-              .join(bounded_broadcast(cut_lineage(located)), "file_name", "left")
+              .join(bounded_broadcast(located), "file_name", "left")
               .join(bounded_broadcast(stats), "file_name", "left"))
     rows = F.coalesce(F.col("data_rows"), F.lit(0))
     status = (F.when(~kind.isin(*ALL_KINDS), F.lit("unknown_kind"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import like_matches, like_pattern
 from marketlens.operators.catalogue import (catalogue_by_asin, catalogue_by_sku,
                                             distinct_models)
-from marketlens.session import bounded_broadcast, cut_lineage
+from marketlens.session import bounded_broadcast, reuse
 
 GRAM = 3
 
@@ -52,7 +52,7 @@ def like_lookup(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
             .select("ord", "sku", "model_no", F.lower("sku").alias("sku_l")))
     patterns = patterns.select("pattern").distinct()
 
-    probes = cut_lineage(_probe_grams(patterns))
+    probes = reuse(_probe_grams(patterns))
     index = rows.select("ord", "sku", "model_no", F.explode(F.array_distinct(F.concat(
         *[_grams(F.col("sku_l"), k) for k in range(1, GRAM + 1)]))).alias("gram")) \
         .withColumn("k", F.length("gram"))
@@ -88,12 +88,12 @@ def resolve_tokens(tokens: DataFrame, catalogue: DataFrame) -> DataFrame:
     tier is 'sku', 'model', 'like' or 'none'; model_no is '' for 'none'.
     A catalogue row whose model_no is null counts as no match.
     """
-    distinct = cut_lineage(tokens.select("token").distinct())
+    distinct = reuse(tokens.select("token").distinct())
     by_sku = (catalogue_by_sku(catalogue).filter(F.col("model_no").isNotNull())
               .select(F.col("sku").alias("token"), F.col("model_no").alias("sku_model")))
     models = (distinct_models(catalogue).filter(F.col("model_no").isNotNull())
               .select(F.col("model_no").alias("token"), F.lit(True).alias("is_model")))
-    tiered = cut_lineage(distinct.join(by_sku, "token", "left").join(models, "token", "left"))
+    tiered = reuse(distinct.join(by_sku, "token", "left").join(models, "token", "left"))
     missed = (tiered.filter(F.col("sku_model").isNull() & F.col("is_model").isNull())
               .select("token", like_pattern(F.col("token")).alias("pattern")))
     liked = like_lookup(missed.filter(F.col("pattern").isNotNull()), catalogue)
@@ -121,7 +121,7 @@ def like_patterns(tokens: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def attach_models(rows: DataFrame, resolved: DataFrame) -> DataFrame:
     """Add tier and model_no to rows carrying a ``token`` column."""
-    lookup = bounded_broadcast(cut_lineage(resolved))
+    lookup = bounded_broadcast(resolved)
     return rows.join(lookup, "token", "left")
 
 

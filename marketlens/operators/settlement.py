@@ -43,20 +43,20 @@ def with_description_key(fact: DataFrame, rules: DataFrame, literal: bool = Fals
     and type, else '1' (always '1' in legacy mode)."""
     if literal:
         return fact.withColumn("desc_key", F.lit(DEFAULT_DESCRIPTION))
-    specific = bounded_broadcast(cut_lineage(
+    specific = bounded_broadcast(
         rules.filter(~F.col("description").eqNullSafe(DEFAULT_DESCRIPTION))
         .select(F.col("country").alias("r_country"), F.col("type").alias("r_type"),
                 F.col("description").alias("r_description")).distinct()
-        .withColumn("specific", F.lit(True))))
+        .withColumn("specific", F.lit(True)))
     joined = fact.join(specific, _rule_key_match(fact, specific, fact["description"]), "left")
     key = F.when(F.col("specific"), F.col("description")).otherwise(F.lit(DEFAULT_DESCRIPTION))
     return joined.select(*fact.columns, key.alias("desc_key"))
 
 
 def _rules_side(rules: DataFrame) -> DataFrame:
-    return bounded_broadcast(cut_lineage(rules.select(
+    return bounded_broadcast(rules.select(
         F.col("country").alias("r_country"), F.col("type").alias("r_type"),
-        F.col("description").alias("r_description"), "transaction_type")))
+        F.col("description").alias("r_description"), "transaction_type"))
 
 
 def classify_transactions(fact: DataFrame, rules: DataFrame, literal: bool = False) -> DataFrame:
@@ -123,8 +123,8 @@ class SettlementCube:
                    .agg(F.count(F.lit(1)).alias("rows"),
                         *[F.sum(c).alias(c) for c in ORDER_SUM_COLUMNS]))
         cube = cut_lineage(grouped)
-        models = bounded_broadcast(cut_lineage(
-            resolve_settlement_skus(cube.select("sku"), catalogue).select("sku", "model_no")))
+        models = bounded_broadcast(
+            resolve_settlement_skus(cube.select("sku"), catalogue).select("sku", "model_no"))
         self.cube = cube.join(models, "sku", "left")
 
     def order_rollup(self) -> DataFrame:

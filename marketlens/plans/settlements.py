@@ -14,6 +14,7 @@ from marketlens.operators import resolve
 from marketlens.operators import settlement as ops
 from marketlens.plans.common import ad_fact, cube, settlement_fact, store
 from marketlens.schemas import SALES_TYPES, SUMMARY_KEYS
+from marketlens.session import bounded_broadcast
 
 
 def classify_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +96,7 @@ def _order_rows(st, extra=()):
     rows = rows.filter(F.col("transaction_type").isin(*SALES_TYPES) & F.col("sku").isNotNull())
     models = resolve.resolve_settlement_skus(rows.select("sku"), st.product_codes) \
         .select("sku", "model_no")
-    from marketlens.session import bounded_broadcast, cut_lineage
-    return rows.join(bounded_broadcast(cut_lineage(models)), "sku", "left")
+    return rows.join(bounded_broadcast(models), "sku", "left")
 
 
 def weekly_sales_by_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +45,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to reliable checkpoint storage and continue from there.
 
-    Used for small intermediate results that several branches of a plan read,
-    so they are computed once and a lost executor never replays their inputs.
+    Used where lineage is long or iterative (label propagation rounds, the
+    settlement aggregate that every summary branch reads), so a lost executor
+    never replays the inputs behind it.
     """
     storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep a small intermediate that several branches read (memory, then disk).
+
+    Lost blocks are recomputed from their short lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
@@ -61,8 +71,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
     The bound is measured, not assumed: a lookup that has grown past it stays a
     normal join side, and Spark plans a shuffle join (with AQE skew handling).
-    Pass a DataFrame that is cheap to count (a small table or a lineage cut).
+    The side is persisted first, so counting it and joining it compute it once.
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    kept = reuse(df)
+    rows = kept.limit(limit + 1).count()
+    if rows <= limit:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

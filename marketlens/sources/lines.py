@@ -27,7 +27,7 @@ from marketlens.schemas import (AD_COUNT_COLUMNS, AD_FACT_COLUMNS, AD_KINDS,
                                 AD_SPEND_HEADER, BYTE_ORDER_MARK,
                                 SETTLEMENT_FACT_COLUMNS, SETTLEMENT_KIND,
                                 SETTLEMENT_MEASURES)
-from marketlens.session import bounded_broadcast, cut_lineage
+from marketlens.session import bounded_broadcast, reuse
 
 AD_TARGETS = tuple(c for c, _ in AD_FACT_COLUMNS)
 SETTLEMENT_TARGETS = SETTLEMENT_FACT_COLUMNS
@@ -109,9 +109,9 @@ def _settlement_header_cells(settlement_lines: DataFrame, header_map: DataFrame,
 
 
 def _located_headers(settlement_lines: DataFrame, header_map: DataFrame) -> DataFrame:
-    return cut_lineage(locate_settlement_header(settlement_lines, header_map)
-                       .filter(F.col("header_line").isNotNull())
-                       .select("file_name", "header_line"))
+    return reuse(locate_settlement_header(settlement_lines, header_map)
+                 .filter(F.col("header_line").isNotNull())
+                 .select("file_name", "header_line"))
 
 
 def map_report_headers(ad_lines: DataFrame, settlement_lines: DataFrame,
@@ -147,7 +147,7 @@ def _pick_cells(lines: DataFrame, layout: DataFrame, targets,
     cell = [F.try_element_at("cells", F.col(f"pos_{t}")) for t in targets]
     picked = [(empty_to_null(c) if empty_as_null else c).alias(t)
               for c, t in zip(cell, targets)]
-    return (lines.join(bounded_broadcast(cut_lineage(layout)), "file_name")
+    return (lines.join(bounded_broadcast(layout), "file_name")
             .filter(F.col("line_no") > F.col("header_line"))
             .select("file_name", "line_no", *picked)
             .distinct())
