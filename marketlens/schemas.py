@@ -123,3 +123,19 @@ CAMPAIGN_NOISE = r"[Brand \-]{6}|Video[ \-]|-201217"
 CAMPAIGN_CUT = r"[;,；=，]|[+_ ]?[\-VIDEvideSB]{3,4}|[ ][A-Z\-]"
 CAMPAIGN_PREFIX = r"[A-Z\-]{2,10}"
 CAMPAIGN_NUMBER = r"[0-9]{3}"
+
+
+def _ddl(columns) -> str:
+    return ", ".join(f"{name} {dtype}" for name, dtype in columns)
+
+
+AD_FACT_DDL = _ddl([("file_name", "string"), ("line_no", "int"), ("kind", "string"),
+                    ("country", "string"), ("account", "string")] + list(AD_FACT_COLUMNS))
+SETTLEMENT_FACT_DDL = _ddl(
+    [("file_name", "string"), ("line_no", "int"), ("country", "string"), ("account", "string")]
+    + [(c, MONEY if c in SETTLEMENT_MEASURES else "string") for c in SETTLEMENT_FACT_COLUMNS])
+SUMMARY_DDL = _ddl(
+    [(k, "string") for k in SUMMARY_KEYS]
+    + [(c, "decimal(28,4)") for c in SUMMARY_ORDER_COLUMNS]
+    + [(c, "double") for c, _ in SUMMARY_POOLS]
+    + [("refund", "decimal(28,4)"), ("adjustment", "decimal(28,4)")])
