@@ -1,22 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states.
-
-Each query's SQL lives in ``sql/<query>.sql`` beside this module and reads
-the store's tables as views of the same names. Tests compare the Spark jobs
-with it.
-"""
+"""Reference SQL (DuckDB dialect) of the jobs, keyed by job name."""
 
 from __future__ import annotations
 
-import os
-
-SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+from marketlens.plans.reference_sql import REFERENCE_SQL
 
 
 def reference_sql() -> dict[str, str]:
-    out = {}
-    if os.path.isdir(SQL_DIR):
-        for name in sorted(os.listdir(SQL_DIR)):
-            if name.endswith(".sql") and not name.startswith("_"):
-                with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
-                    out[name[:-4]] = fh.read()
-    return out
+    return dict(REFERENCE_SQL)
