@@ -232,13 +232,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY country, account
 SELECT country, account, rank::INT AS rank, model_no, spend FROM r WHERE rank <= 10"""
 
 CATALOGUE_KEY_CONFLICTS = """
-SELECT sku, count(*) AS rows,
-       count(DISTINCT model_no) + max(CASE WHEN model_no IS NULL THEN 1 ELSE 0 END) AS models,
-       count(DISTINCT asin) + max(CASE WHEN asin IS NULL THEN 1 ELSE 0 END) AS asins,
-       arg_min(model_no, ord) AS first_model_no
-FROM product_codes GROUP BY sku
-HAVING count(DISTINCT model_no) + max(CASE WHEN model_no IS NULL THEN 1 ELSE 0 END) > 1
-    OR count(DISTINCT asin) + max(CASE WHEN asin IS NULL THEN 1 ELSE 0 END) > 1"""
+WITH firsts AS (
+  SELECT sku, model_no AS first_model_no FROM (
+    SELECT sku, model_no, row_number() OVER (PARTITION BY sku ORDER BY ord) AS rn
+    FROM product_codes) WHERE rn = 1),
+g AS (
+  SELECT sku, count(*) AS rows,
+         count(DISTINCT model_no) + max(CASE WHEN model_no IS NULL THEN 1 ELSE 0 END) AS models,
+         count(DISTINCT asin) + max(CASE WHEN asin IS NULL THEN 1 ELSE 0 END) AS asins
+  FROM product_codes GROUP BY sku)
+SELECT g.sku, g.rows, g.models, g.asins, f.first_model_no
+FROM g JOIN firsts f ON f.sku IS NOT DISTINCT FROM g.sku
+WHERE g.models > 1 OR g.asins > 1"""
 
 FILE_NAME_FIELDS = """
 SELECT file_name, substr(file_name, 1, 1) AS kind, substr(file_name, 2, 2) AS country,
