@@ -62,6 +62,13 @@ def like_pattern(token: Column) -> Column:
     )
 
 
+def char_grams(text: Column, k: int) -> Column:
+    """All substrings of length k of ``text`` in order (empty when shorter)."""
+    n = F.length(text) - k + 1
+    return F.when(n >= 1, F.transform(F.sequence(F.lit(1), n), lambda i: text.substr(i, F.lit(k)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
 def like_matches(text: Column, pattern: Column) -> Column:
     """Case-insensitive LIKE where every character but '%' and '_' is literal."""
     escaped = F.replace(F.lower(pattern), F.lit("\\"), F.lit("\\\\"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import char_grams
 from marketlens.functions.text import like_matches, like_pattern
 from marketlens.operators.catalogue import (catalogue_by_asin, catalogue_by_sku,
                                             distinct_models)
@@ -25,20 +26,13 @@ from marketlens.session import bounded_broadcast, reuse
 GRAM = 3
 
 
-def _grams(text, k: int):
-    """All substrings of length k of ``text`` (empty when shorter)."""
-    n = F.length(text) - k + 1
-    return F.when(n >= 1, F.transform(F.sequence(F.lit(1), n), lambda i: text.substr(i, F.lit(k)))) \
-        .otherwise(F.array().cast("array<string>"))
-
-
 def _probe_grams(patterns: DataFrame) -> DataFrame:
     """Candidate probe grams of each pattern: 3-grams of its literal runs, or
     its longest run when every run is shorter than three characters."""
     runs = F.filter(F.split(F.lower(F.col("pattern")), "[%_]"), lambda r: F.length(r) > 0)
     longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r)
                           .otherwise(acc))
-    tri = F.flatten(F.transform(runs, lambda r: _grams(r, GRAM)))
+    tri = F.flatten(F.transform(runs, lambda r: char_grams(r, GRAM)))
     gram_list = F.when(F.size(tri) > 0, tri).otherwise(
         F.when(F.length(longest) > 0, F.array(longest)).otherwise(F.array().cast("array<string>")))
     return (patterns.select("pattern", F.explode(gram_list).alias("gram"))
@@ -54,7 +48,7 @@ def like_lookup(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     probes = reuse(_probe_grams(patterns))
     index = rows.select("ord", "sku", "model_no", F.explode(F.array_distinct(F.concat(
-        *[_grams(F.col("sku_l"), k) for k in range(1, GRAM + 1)]))).alias("gram")) \
+        *[char_grams(F.col("sku_l"), k) for k in range(1, GRAM + 1)]))).alias("gram")) \
         .withColumn("k", F.length("gram"))
     freq = (index.join(probes.select("k", "gram").distinct(), ["k", "gram"], "left_semi")
             .groupBy("k", "gram").agg(F.count(F.lit(1)).alias("freq")))

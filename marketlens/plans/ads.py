@@ -141,3 +141,11 @@ def top_models_by_spend(spark: SparkSession, folder: str, top: int = 10) -> Data
     spend = ad_spend_by_model(spark, folder).filter(F.col("model_no") != "")
     return top_per_group(spend, ["country", "account"], "spend", top) \
         .select("country", "account", "rank", "model_no", "spend")
+
+
+def campaign_model_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned model proposals for campaign tokens the rule tiers leave unresolved."""
+    from marketlens.operators import classifier
+    st = store(spark, folder)
+    resolved = resolve.resolve_tokens(_tokens(st), st.product_codes)
+    return classifier.classify_unresolved(resolved)
