@@ -43,7 +43,7 @@ def with_description_key(fact: DataFrame, rules: DataFrame, literal: bool = Fals
     and type, else '1' (always '1' in legacy mode)."""
     if literal:
         return fact.withColumn("desc_key", F.lit(DEFAULT_DESCRIPTION))
-    specific = bounded_broadcast(
+    specific = (
         rules.filter(~F.col("description").eqNullSafe(DEFAULT_DESCRIPTION))
         .select(F.col("country").alias("r_country"), F.col("type").alias("r_type"),
                 F.col("description").alias("r_description")).distinct()
@@ -54,9 +54,9 @@ def with_description_key(fact: DataFrame, rules: DataFrame, literal: bool = Fals
 
 
 def _rules_side(rules: DataFrame) -> DataFrame:
-    return bounded_broadcast(rules.select(
+    return rules.select(
         F.col("country").alias("r_country"), F.col("type").alias("r_type"),
-        F.col("description").alias("r_description"), "transaction_type"))
+        F.col("description").alias("r_description"), "transaction_type")
 
 
 def classify_transactions(fact: DataFrame, rules: DataFrame, literal: bool = False) -> DataFrame:

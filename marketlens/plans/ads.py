@@ -69,50 +69,51 @@ def sku_family_components(spark: SparkSession, folder: str) -> DataFrame:
 def product_ad_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Kind A: ten sums and three ratios by country, account, model and ASIN."""
     st = store(spark, folder)
-    return ops.product_ad_kpis(ad_fact(st), st.product_codes)
+    return ops.product_ad_kpis(ad_fact(st, ["A"]), st.product_codes)
 
 
 def display_ad_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Kind D: six sums and three ratios by country, account, model and ASIN."""
     st = store(spark, folder)
-    return ops.display_ad_kpis(ad_fact(st), st.product_codes)
+    return ops.display_ad_kpis(ad_fact(st, ["D"]), st.product_codes)
 
 
 def campaign_ad_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Kind V campaigns split across their products, by country, account, model."""
     st = store(spark, folder)
-    return ops.campaign_ad_kpis(ad_fact(st), st.product_codes, kind="V")
+    return ops.campaign_ad_kpis(ad_fact(st, ["V"]), st.product_codes, kind="V")
 
 
 def headline_ad_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Kind H campaigns split across their products, by country, account, model."""
     st = store(spark, folder)
-    return ops.campaign_ad_kpis(ad_fact(st), st.product_codes, kind="H")
+    return ops.campaign_ad_kpis(ad_fact(st, ["H"]), st.product_codes, kind="H")
 
 
 def campaign_ad_kpis_literal(spark: SparkSession, folder: str) -> DataFrame:
     """Kind V campaign KPIs with the legacy 1/n**n split, for reconciliation."""
     st = store(spark, folder)
-    return ops.campaign_ad_kpis(ad_fact(st), st.product_codes, kind="V", literal=True)
+    return ops.campaign_ad_kpis(ad_fact(st, ["V"]), st.product_codes, kind="V", literal=True)
 
 
 def ad_spend_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Spend of all kinds by account, country and cleaned model number.
 
     The resolution check runs alongside as observed metrics (no extra pass):
-    read them from the returned frame's ``resolution`` observation.
+    read them from the ``resolution`` observation after an action.
     """
     from pyspark.sql import Observation
     st = store(spark, folder)
-    fact = ad_fact(st)
-    rows = ops.spend_token_rows(fact, st.product_codes)
+    rows = ops.spend_totals(ad_fact(st), st.product_codes, ("account", "country"))
     check = Observation("resolution")
-    rows = rows.observe(check, F.count(F.lit(1)).alias("rows_out"),
-                        F.count_if(F.col("model_no").isNull()).alias("null_models"),
-                        F.count_if(F.col("model_no") == "").alias("empty_models"))
-    out = (rows.groupBy("account", "country", "model_no")
-           .agg(F.coalesce(F.sum("spend"), F.lit(0).cast("decimal(38,6)")).alias("spend")))
-    return out
+    rows = rows.observe(check, F.sum("token_rows").alias("rows_out"),
+                        F.sum(F.when(F.col("model_no").isNull(), F.col("token_rows")))
+                        .alias("null_models"),
+                        F.sum(F.when(F.col("model_no") == "", F.col("token_rows")))
+                        .alias("empty_models"))
+    return (rows.groupBy("account", "country", "model_no")
+            .agg(F.coalesce(F.sum("spend"), F.lit(0).cast("decimal(38,6)"))
+                 .cast("decimal(38,6)").alias("spend")))
 
 
 def weekly_ad_spend_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,7 @@ def unresolved_campaign_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_ad_skus(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
-    return ops.unmatched_ad_skus(ad_fact(st), st.product_codes)
+    return ops.unmatched_ad_skus(ad_fact(st, ["A", "D"]), st.product_codes)
 
 
 def resolution_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.functions import names
+from marketlens.schemas import AD_KINDS
 
 from marketlens.operators.settlement import SettlementCube
 from marketlens.sources import lines as L
@@ -16,8 +20,12 @@ def store(spark: SparkSession, folder: str) -> ReportStore:
     return ReportStore(spark, folder)
 
 
-def ad_fact(st: ReportStore) -> DataFrame:
-    return L.load_ad_reports(st.ad_lines, st.header_map)
+def ad_fact(st: ReportStore, kinds=AD_KINDS) -> DataFrame:
+    """The typed ad fact, read only from files of ``kinds`` (pruned at the scan)."""
+    lines = st.ad_lines
+    if tuple(kinds) != tuple(AD_KINDS):
+        lines = lines.filter(names.of_kinds(F.col("file_name"), kinds))
+    return L.load_ad_reports(lines, st.header_map)
 
 
 def settlement_fact(st: ReportStore) -> DataFrame:

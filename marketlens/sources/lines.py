@@ -53,10 +53,9 @@ def locate_settlement_header(settlement_lines: DataFrame, header_map: DataFrame)
     it does; otherwise the file has no header (null).
     """
     lines = report_lines(settlement_lines, [SETTLEMENT_KIND])
-    date_time_names = bounded_broadcast(
-        resolved_header_map(header_map)
-        .filter(F.col("new_column_name") == "date_time")
-        .select(F.col("org_column_name").alias("first_cell")))
+    date_time_names = (resolved_header_map(header_map)
+                       .filter(F.col("new_column_name") == "date_time")
+                       .select(F.col("org_column_name").alias("first_cell")))
     found = (lines.filter(F.col("line_no").isin(7, 8))
              .select("file_name", "line_no", F.element_at("cells", 1).alias("first_cell"))
              .join(date_time_names, "first_cell", "left_semi")
@@ -88,7 +87,7 @@ def _ad_column_name(kind, raw, mapped):
 
 
 def _ad_header_cells(ad_header_lines: DataFrame, header_map: DataFrame) -> DataFrame:
-    hm = bounded_broadcast(resolved_header_map(header_map))
+    hm = resolved_header_map(header_map)
     cells = _explode_header(ad_header_lines)
     return (cells.join(hm, cells.raw_header == hm.org_column_name, "left")
             .select("file_name", "position", "raw_header",
@@ -98,7 +97,7 @@ def _ad_header_cells(ad_header_lines: DataFrame, header_map: DataFrame) -> DataF
 
 def _settlement_header_cells(settlement_lines: DataFrame, header_map: DataFrame,
                              located: DataFrame) -> DataFrame:
-    hm = bounded_broadcast(resolved_header_map(header_map))
+    hm = resolved_header_map(header_map)
     cells = _explode_header(
         report_lines(settlement_lines, [SETTLEMENT_KIND])
         .join(bounded_broadcast(located), "file_name")
