@@ -9,7 +9,7 @@ over patterns x catalogue. Instead it runs as an equi-join on a character
 gram index: every pattern probes with its rarest literal gram (up to three
 characters), only catalogue rows containing that gram are candidates, and
 the exact LIKE test then filters them. Patterns made only of wildcards
-match by SKU length alone and join a tiny per-length table.
+match by SKU length alone, through per-length tables.
 """
 
 from __future__ import annotations
@@ -60,18 +60,21 @@ def like_lookup(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
                .filter(like_matches(F.col("sku"), F.col("pattern")))
                .groupBy("pattern").agg(F.min_by("model_no", "ord").alias("model_no")))
 
-    # Patterns without a literal character match on SKU length only.
+    # Patterns without a literal character match on SKU length only: with no
+    # '%' the length must equal the number of '_', otherwise be at least it.
+    # Both are equi-joins: the "at least" table lists each row under every
+    # length up to its own.
     bare = F.regexp_replace("pattern", "[%_]", "") == ""
     wild = (patterns.filter(bare)
             .select("pattern",
                     F.length(F.regexp_replace("pattern", "%", "")).alias("blanks"),
                     F.col("pattern").contains("%").alias("open")))
-    by_length = (rows.groupBy(F.length("sku").alias("len"))
-                 .agg(F.min(F.struct("ord", "model_no")).alias("first")))
-    by_wild = (wild.join(F.broadcast(by_length),
-                         F.when(F.col("open"), F.col("len") >= F.col("blanks"))
-                         .otherwise(F.col("len") == F.col("blanks")))
-               .groupBy("pattern").agg(F.min("first").alias("first"))
+    first = F.struct("ord", "model_no")
+    exact_len = (rows.groupBy(F.length("sku").alias("blanks"))
+                 .agg(F.min(first).alias("first")).withColumn("open", F.lit(False)))
+    min_len = (rows.select(F.explode(F.sequence(F.lit(0), F.length("sku"))).alias("blanks"), first.alias("f"))
+               .groupBy("blanks").agg(F.min("f").alias("first")).withColumn("open", F.lit(True)))
+    by_wild = (wild.join(exact_len.unionByName(min_len), ["blanks", "open"])
                .select("pattern", F.col("first.model_no").alias("model_no")))
     return by_gram.unionByName(by_wild)
 
