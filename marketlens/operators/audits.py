@@ -51,18 +51,32 @@ def _per_file(raw: DataFrame, measures, parse) -> DataFrame:
                                         F.sum(bad).alias("bad_cells"))
 
 
-def file_status_report(report_files: DataFrame, raw_settlements: DataFrame,
-                       raw_ads: DataFrame, located_headers: DataFrame) -> DataFrame:
-    """Per listed file: loaded, empty, no_header, unknown_format or unknown_kind."""
-    stats = _per_file(raw_settlements, SETTLEMENT_MEASURES,
-                      lambda c: parse_localised_amount(F.col(c))) \
-        .unionByName(_per_file(raw_ads, AD_MEASURE_COLUMNS, _ad_parse))
+def file_status_report(report_files: DataFrame, raw_settlements: DataFrame | None,
+                       raw_ads: DataFrame | None,
+                       located_headers: DataFrame | None) -> DataFrame:
+    """Per listed file: loaded, empty, no_header, unknown_format or unknown_kind.
+
+    Either fact may be left out (None) when only the other kind's files are
+    listed; their statuses then come from the file name alone.
+    """
+    parts = []
+    if raw_settlements is not None:
+        parts.append(_per_file(raw_settlements, SETTLEMENT_MEASURES,
+                               lambda c: parse_localised_amount(F.col(c))))
+    if raw_ads is not None:
+        parts.append(_per_file(raw_ads, AD_MEASURE_COLUMNS, _ad_parse))
+    stats = parts[0]
+    for p in parts[1:]:
+        stats = stats.unionByName(p)
     fn = F.col("file_name")
     kind = names.kind(fn)
-    located = located_headers.select("file_name", "header_line")
-    joined = (report_files.select("file_name")
-              .join(bounded_broadcast(located), "file_name", "left")
-              .join(bounded_broadcast(stats), "file_name", "left"))
+    joined = report_files.select("file_name")
+    if located_headers is not None:
+        located = located_headers.select("file_name", "header_line")
+        joined = joined.join(bounded_broadcast(located), "file_name", "left")
+    else:
+        joined = joined.withColumn("header_line", F.lit(None).cast("int"))
+    joined = joined.join(bounded_broadcast(stats), "file_name", "left")
     rows = F.coalesce(F.col("data_rows"), F.lit(0))
     status = (F.when(~kind.isin(*ALL_KINDS), F.lit("unknown_kind"))
               .when(~names.has_known_format(fn), F.lit("unknown_format"))

@@ -9,6 +9,11 @@ from marketlens.functions.amounts import ratio
 from marketlens.functions.text import clean_model_no
 
 
+def order_report(df: DataFrame, keys) -> DataFrame:
+    """A report's rows in key order (nulls first), as finished reports are read."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def top_per_group(df: DataFrame, group, value: str, top: int) -> DataFrame:
     """Rows ranked by ``value`` descending (ties by model_no, binary order) per group.
 

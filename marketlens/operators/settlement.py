@@ -257,6 +257,16 @@ def settlement_summary(cube: SettlementCube) -> DataFrame:
     return both.select(*cols)
 
 
+def pivot_fee_pools(pools: DataFrame, pool_names) -> DataFrame:
+    """One row per account, one column per named pool ('-' in names becomes '_').
+
+    The pool names are passed in, so the pivot needs no extra pass to find them.
+    """
+    names = [n.replace("-", "_") for n in pool_names]
+    renamed = pools.withColumn("pool", F.replace(F.col("pool"), F.lit("-"), F.lit("_")))
+    return renamed.groupBy(*ACCOUNT).pivot("pool", names).agg(F.sum("amount"))
+
+
 def labelled_settlement_summary(summary: DataFrame) -> DataFrame:
     """The summary unpivoted to (country, account, model_no, label, amount)."""
     values = [c for c in summary.columns if c not in KEYS]

@@ -239,3 +239,17 @@ def load_ad_reports(ad_lines: DataFrame, header_map: DataFrame) -> DataFrame:
 def load_settlements(settlement_lines: DataFrame, header_map: DataFrame) -> DataFrame:
     """Raw settlement lines -> typed 32-column settlement fact."""
     return type_settlement_rows(raw_settlement_rows(settlement_lines, header_map))
+
+
+def underscore_headers(df: DataFrame) -> DataFrame:
+    """Rename columns whose names hold spaces, each space becoming '_'."""
+    return df.toDF(*[c.replace(" ", "_") for c in df.columns])
+
+
+def union_by_name(frames) -> DataFrame:
+    """Union-all of frames aligned by column name; columns a frame lacks are null."""
+    frames = list(frames)
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

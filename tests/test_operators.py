@@ -190,3 +190,24 @@ def test_unmatched_and_classified_partition_the_fact(spark):
     assert [r.type for r in unmatched.collect()] == ["Transfer"]
     ads_row = classified.filter("description = 'Advertising'").collect()
     assert [r.transaction_type for r in ads_row] == ["Ads"]
+
+
+def test_small_reshaping_helpers(spark):
+    from marketlens.operators.reports import order_report
+    from marketlens.sources.lines import underscore_headers, union_by_name
+    a = spark.createDataFrame([(1, "x")], "`Advertised SKU` int, `Spend` string")
+    assert underscore_headers(a).columns == ["Advertised_SKU", "Spend"]
+    b = spark.createDataFrame([("y", 2.0)], "Spend string, extra double")
+    both = union_by_name([a, b])
+    assert both.columns == ["Advertised SKU", "Spend", "extra"] and both.count() == 2
+    pools = spark.createDataFrame(
+        [("US", "A", "Service-Fee", Decimal(-5)), ("US", "A", "Ads", Decimal(-3)),
+         ("US", "B", "Ads", Decimal(1))], "country string, account string, pool string, "
+                                          "amount decimal(28,4)")
+    wide = settlement.pivot_fee_pools(pools, ["Service-Fee", "Ads", "Damage"])
+    rows = {r.account: r for r in wide.collect()}
+    assert wide.columns == ["country", "account", "Service_Fee", "Ads", "Damage"]
+    assert rows["A"].Service_Fee == -5 and rows["B"].Service_Fee is None
+    ordered = order_report(pools, ["account", "pool"]).collect()
+    assert [(r.account, r.pool) for r in ordered] == [("A", "Ads"), ("A", "Service-Fee"),
+                                                      ("B", "Ads")]
