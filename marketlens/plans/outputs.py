@@ -26,7 +26,8 @@ REPORT_KEYS = {
 
 def write_report(df: DataFrame, path: str, keys, partitions=("country", "account")) -> None:
     """Replace the report at ``path``: partitioned, rows in key order in each file."""
-    (df.hint("rebalance", *partitions).sortWithinPartitions(*keys)
+    (df.hint("rebalance", *[f"`{p}`" for p in partitions])
+     .sortWithinPartitions(*[F.col(k) for k in keys])
      .write.mode("overwrite").partitionBy(*partitions).parquet(path))
 
 

@@ -20,12 +20,18 @@ import csv
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# The decoders run in Python workers, which need not have this package
+# installed: ship the module's functions by value with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES_SCHEMA = "file_name string, line_no int, cells array<string>, encoding string"
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
