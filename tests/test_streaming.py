@@ -49,3 +49,30 @@ def test_rerun_of_finished_stream_changes_nothing(spark, small_store, tmp_path):
                                   st.settlement_lines, st.header_map, out, settlement=True)
     assert again.count() == n and n > 0
     assert again.filter(F.col("file_name").startswith("P")).count() == n
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_streamed_spend_and_summary_equal_batch_results(spark, small_store, listing_dir, tmp_path):
+    from marketlens.operators import ads as ad_ops
+    from marketlens.operators import settlement as st_ops
+    from marketlens.plans.common import settlement_fact
+
+    st = store(spark, small_store)
+    listing = landing.listing_stream(spark, listing_dir + "/part*", max_files=1)
+    out = str(tmp_path / "spend")
+    ingest = landing.FactIngest(spark, st.ad_lines, st.header_map, out, settlement=False)
+    spend = landing.RunningSpend(spark, ingest, st.product_codes)
+    landing.run_available(listing, spend.process, out + "/checkpoint")
+    assert _same(spend.result(), ad_ops.ad_spend_by_model(ad_fact(st), st.product_codes))
+
+    out = str(tmp_path / "summary")
+    listing = landing.listing_stream(spark, listing_dir + "/part*", max_files=1)
+    ingest = landing.FactIngest(spark, st.settlement_lines, st.header_map, out, settlement=True)
+    summaries = landing.AccountSummaries(spark, ingest, st.txn_rules, st.product_codes)
+    landing.run_available(listing, summaries.process, out + "/checkpoint")
+    batch = st_ops.settlement_summary(
+        st_ops.SettlementCube(settlement_fact(st), st.txn_rules, st.product_codes))
+    assert _same(summaries.result(), batch.select(*summaries.result().columns))
