@@ -99,8 +99,32 @@ def spend_totals(ad_fact: DataFrame, catalogue: DataFrame, keys) -> DataFrame:
 
 def ad_spend_by_model(ad_fact: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Spend over all kinds by (account, country, cleaned model_no), '' included."""
-    rows = spend_totals(ad_fact, catalogue, ("account", "country"))
-    return rows.groupBy("account", "country", "model_no").agg(_sum_shares("spend"))
+    return ad_spend_with_check(ad_fact, catalogue)[0]
+
+
+def ad_spend_with_check(ad_fact: DataFrame, catalogue: DataFrame):
+    """Spend by model plus an Observation of the resolution check.
+
+    The check rides along the same pass (no extra job): after an action on
+    the returned DataFrame, ``observation.get`` holds rows_out (token rows
+    after models are attached), null_models and empty_models. Resolution is
+    complete when null_models is 0 and rows_out equals the token rows of the
+    fact (``resolution_audit`` reports both sides as a table).
+    """
+    from pyspark.sql import Observation
+    totals = token_totals(ad_fact, ("account", "country"), ("spend",))
+    check = Observation("resolution")
+    resolved = resolved_totals(totals, catalogue).withColumn(
+        "model_no", clean_model_no(F.col("model_no")))
+    tagged = resolved.observe(
+        check,
+        F.coalesce(F.sum("token_rows"), F.lit(0)).alias("rows_out"),
+        F.coalesce(F.sum(F.when(F.col("model_no").isNull(), F.col("token_rows"))), F.lit(0))
+        .alias("null_models"),
+        F.coalesce(F.sum(F.when(F.col("model_no") == "", F.col("token_rows"))), F.lit(0))
+        .alias("empty_models"))
+    out = tagged.groupBy("account", "country", "model_no").agg(_sum_shares("spend"))
+    return out, check
 
 
 def weekly_ad_spend_by_model(ad_fact: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -99,21 +99,11 @@ def campaign_ad_kpis_literal(spark: SparkSession, folder: str) -> DataFrame:
 def ad_spend_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Spend of all kinds by account, country and cleaned model number.
 
-    The resolution check runs alongside as observed metrics (no extra pass):
-    read them from the ``resolution`` observation after an action.
+    ``operators.ads.ad_spend_with_check`` returns the same report with
+    an Observation of the resolution check, filled by the same pass.
     """
-    from pyspark.sql import Observation
     st = store(spark, folder)
-    rows = ops.spend_totals(ad_fact(st), st.product_codes, ("account", "country"))
-    check = Observation("resolution")
-    rows = rows.observe(check, F.sum("token_rows").alias("rows_out"),
-                        F.sum(F.when(F.col("model_no").isNull(), F.col("token_rows")))
-                        .alias("null_models"),
-                        F.sum(F.when(F.col("model_no") == "", F.col("token_rows")))
-                        .alias("empty_models"))
-    return (rows.groupBy("account", "country", "model_no")
-            .agg(F.coalesce(F.sum("spend"), F.lit(0).cast("decimal(38,6)"))
-                 .cast("decimal(38,6)").alias("spend")))
+    return ops.ad_spend_by_model(ad_fact(st), st.product_codes)
 
 
 def weekly_ad_spend_by_model(spark: SparkSession, folder: str) -> DataFrame:

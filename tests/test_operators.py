@@ -211,3 +211,12 @@ def test_small_reshaping_helpers(spark):
     ordered = order_report(pools, ["account", "pool"]).collect()
     assert [(r.account, r.pool) for r in ordered] == [("A", "Ads"), ("A", "Service-Fee"),
                                                       ("B", "Ads")]
+
+
+def test_spend_resolution_check_is_observed(spark, cat):
+    ad = _ads(spark, [("V1", 2, "V", "US", "A1", "AK101+AK102_VIDEO", Decimal(40), None, 1, 1, 1, 1),
+                      ("A1", 2, "A", "US", "A1", None, Decimal(3), None, 1, 1, 1, 1)])
+    out, check = ads.ad_spend_with_check(ad, cat)
+    total = sum(r.spend for r in out.collect())
+    assert total == Decimal(43)
+    assert check.get == {"rows_out": 3, "null_models": 0, "empty_models": 1}
