@@ -1,8 +1,8 @@
 """A learned fallback for campaign tokens the rule-based tiers leave unresolved.
 
 Tokens the tiers do resolve are the training set: features are hashed
-character 1- to 3-grams of the lower-cased token, the label its model
-number, and the model a multinomial naive Bayes (Spark ML), trained and
+character 2- to 4-grams of the upper-cased token with start and end marks,
+the label its model number, and the model a multinomial naive Bayes (Spark ML), trained and
 applied as distributed jobs. Tokens resolved by the rules are never
 overridden; the classifier only proposes a model for 'none' tokens, with
 its posterior probability so callers can set their own acceptance bar.
@@ -23,9 +23,9 @@ NUM_FEATURES = 1 << 12
 
 
 def token_features(tokens: DataFrame) -> DataFrame:
-    """Add ``grams``: character 1- to 3-grams of the lower-cased token."""
-    low = F.lower(F.col("token"))
-    grams = F.concat(*[char_grams(low, k) for k in (1, 2, 3)])
+    """Add ``grams``: character 2- to 4-grams of '^' + upper-cased token + '$'."""
+    marked = F.concat(F.lit("^"), F.upper(F.col("token")), F.lit("$"))
+    grams = F.concat(*[char_grams(marked, k) for k in (2, 3, 4)])
     return tokens.withColumn("grams", grams)
 
 
@@ -36,7 +36,7 @@ def fit(resolved: DataFrame, num_features: int = NUM_FEATURES):
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features),
         indexer,
-        NaiveBayes(modelType="multinomial", smoothing=0.5, labelCol="label"),
+        NaiveBayes(modelType="multinomial", smoothing=0.1, labelCol="label"),
     ])
     return pipeline.fit(train)
 
