@@ -71,3 +71,11 @@ def test_fact_plans_stay_native(spark, data_dir):
         assert "BatchEvalPython" not in plan
         assert "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_kind_filter_reaches_the_line_scan(spark, data_dir, capsys):
+    folder = os.path.join(data_dir, "sf0.001")
+    ads.product_ad_kpis(spark, folder).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "StringStartsWith(file_name,A)" in plan
+    assert "ReadSchema: struct<file_name:string,line_no:int,cells:array<string>>" in plan

@@ -25,11 +25,12 @@ def test_ad_ingest_resumes_without_loss_or_repeat(spark, small_store, listing_di
     st = store(spark, small_store)
     out = str(tmp_path / "ads")
     expected = ad_fact(st)
-    # First run sees only the first part of the listing.
+    # A first query sees only the first part of the listing and stops.
     first = landing.listing_stream(spark, listing_dir + "/part0", max_files=1)
     landing.ingest_stream(spark, first, st.ad_lines, st.header_map, out, settlement=False)
-    # A restart on the whole folder (same checkpoint is per source path, so use a glob
-    # over all parts with a fresh checkpoint) must skip files loaded before.
+    # A second query over every part, writing to the same fact table, must
+    # load the remaining files once and skip those loaded before, including
+    # the ones the last part lists again.
     whole = landing.listing_stream(spark, listing_dir + "/part*", max_files=1)
     job = landing.FactIngest(spark, st.ad_lines, st.header_map, out, settlement=False)
     landing.run_available(whole, job.process, out + "/checkpoint2")
