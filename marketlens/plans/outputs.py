@@ -6,6 +6,9 @@ Each job takes a Spark session and the folder of a report store.
 from __future__ import annotations
 
 import re
+import time
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,37 +28,61 @@ REPORT_KEYS = {
 
 
 def write_report(df: DataFrame, path: str, keys, partitions=("country", "account")) -> None:
-    """Replace the report at ``path``: partitioned, rows in key order in each file."""
+    """Write a report to a new folder: partitioned, rows in key order in each file."""
     (df.hint("rebalance", *[f"`{p}`" for p in partitions])
      .sortWithinPartitions(*[F.col(k) for k in keys])
-     .write.mode("overwrite").partitionBy(*partitions).parquet(path))
+     .write.mode("errorifexists").partitionBy(*partitions).parquet(path))
+
+
+def _commit_log(out: str) -> str:
+    return f"{out}/_exports"
+
+
+def read_report(spark: SparkSession, out: str, report: str) -> DataFrame:
+    """The latest committed export of ``report`` under ``out``."""
+    log = spark.read.parquet(_commit_log(out)).filter(F.col("report") == report)
+    latest = log.orderBy(F.desc("committed_at"), F.desc("run_id")).select("run_id").first()
+    if latest is None:
+        raise FileNotFoundError(f"no export of {report} under {out}")
+    return spark.read.parquet(f"{out}/{report}/run_id={latest.run_id}")
 
 
 def export_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the four reports (and a display-labelled summary) under ``out``.
 
-    Each report has its own folder, partitioned by country and account, and
-    replaces what an earlier run wrote there. Returns the rows written per
-    (report, country, account), counted from the written files.
+    Each report has its own folder, partitioned by country and account. A run
+    writes new folders and then appends one commit record per report, so a
+    rerun replaces what ``read_report`` returns without deleting anything, and
+    an interrupted run leaves the last committed export in place. Returns the
+    rows written per (report, country, account), counted from the written files.
     """
     out = out or f"{storage_root(spark)}/marketlens/reports"
+    run_id = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     jobs = {"product_ad_kpis": ads.product_ad_kpis, "campaign_ad_kpis": ads.campaign_ad_kpis,
             "ad_spend_by_model": ads.ad_spend_by_model,
             "settlement_summary": settlements.settlement_summary}
     written = None
+    committed = []
     for name, job in jobs.items():
         df = job(spark, folder)
         if name == "settlement_summary":
             df = df.persist()
             labelled = display_labelled_columns(df)
-            write_report(labelled, f"{out}/labelled_settlement_summary",
+            write_report(labelled, f"{out}/labelled_settlement_summary/run_id={run_id}",
                          [COUNTRY_LABEL, "account"], partitions=(COUNTRY_LABEL, "account"))
-        write_report(df, f"{out}/{name}", REPORT_KEYS[name])
-        back = spark.read.schema(df.schema).parquet(f"{out}/{name}")
+            committed.append("labelled_settlement_summary")
+        path = f"{out}/{name}/run_id={run_id}"
+        write_report(df, path, REPORT_KEYS[name])
+        committed.append(name)
+        back = spark.read.schema(df.schema).parquet(path)
         counts = (back.groupBy("country", "account")
                   .agg(F.count(F.lit(1)).alias("rows_written"))
                   .select(F.lit(name).alias("report"), "country", "account", "rows_written"))
         written = counts if written is None else written.unionByName(counts)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    (spark.createDataFrame([(r, run_id, now) for r in committed],
+                           "report string, run_id string, committed_at timestamp")
+     .write.mode("append").parquet(_commit_log(out)))
     return written
 
 

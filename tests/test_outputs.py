@@ -1,7 +1,5 @@
 """Report export and the keyed fact merge."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from marketlens.plans import outputs
@@ -29,7 +27,7 @@ def test_export_replaces_earlier_output(spark, small_store, tmp_path):
     first = {tuple(r) for r in outputs.export_reports(spark, small_store, out).collect()}
     second = {tuple(r) for r in outputs.export_reports(spark, small_store, out).collect()}
     assert first == second and first
-    written = spark.read.parquet(os.path.join(out, "product_ad_kpis")).count()
-    assert written == sum(r[3] for r in first if r[0] == "product_ad_kpis")
-    labelled = spark.read.parquet(os.path.join(out, "labelled_settlement_summary"))
+    current = outputs.read_report(spark, out, "product_ad_kpis")
+    assert current.count() == sum(r[3] for r in second if r[0] == "product_ad_kpis")
+    labelled = outputs.read_report(spark, out, "labelled_settlement_summary")
     assert "国家C" in labelled.columns and "销售金额" in labelled.columns
