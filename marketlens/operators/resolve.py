@@ -46,7 +46,7 @@ def like_lookup(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
             .select("ord", "sku", "model_no", F.lower("sku").alias("sku_l")))
     patterns = patterns.select("pattern").distinct()
 
-    probes = reuse(_probe_grams(patterns))
+    probes = _probe_grams(patterns)
     index = rows.select("ord", "sku", "model_no", F.explode(F.array_distinct(F.concat(
         *[char_grams(F.col("sku_l"), k) for k in range(1, GRAM + 1)]))).alias("gram")) \
         .withColumn("k", F.length("gram"))
@@ -85,7 +85,7 @@ def resolve_tokens(tokens: DataFrame, catalogue: DataFrame) -> DataFrame:
     tier is 'sku', 'model', 'like' or 'none'; model_no is '' for 'none'.
     A catalogue row whose model_no is null counts as no match.
     """
-    distinct = reuse(tokens.select("token").distinct())
+    distinct = tokens.select("token").distinct()
     by_sku = (catalogue_by_sku(catalogue).filter(F.col("model_no").isNotNull())
               .select(F.col("sku").alias("token"), F.col("model_no").alias("sku_model")))
     models = (distinct_models(catalogue).filter(F.col("model_no").isNotNull())
