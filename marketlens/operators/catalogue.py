@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import clean_model_no
-from marketlens.session import cut_lineage
+from marketlens.session import cut_lineage, reuse
 
 CATALOGUE_COLUMNS = ("ord", "sku", "asin", "model_no")
 
 
 def first_row_by(catalogue: DataFrame, key: str) -> DataFrame:
-    """One catalogue row per distinct ``key`` (null is its own group): lowest ord."""
+    """One catalogue row per distinct ``key`` (null is its own group): lowest ord.
+
+    Kept once computed, since resolution reads it several times.
+    """
     others = [c for c in CATALOGUE_COLUMNS if c != key]
     first = F.min(F.struct(*others)).alias("first")
-    return (catalogue.groupBy(key).agg(first)
+    return reuse(catalogue.groupBy(key).agg(first)
             .select(*[F.col(key) if c == key else F.col(f"first.{c}").alias(c)
                       for c in CATALOGUE_COLUMNS]))
 

@@ -47,10 +47,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used where lineage is long or iterative (label propagation rounds, the
     settlement aggregate that every summary branch reads), so a lost executor
-    never replays the inputs behind it.
+    never replays the inputs behind it. The result is computed once (through
+    a temporary cache, released after the write) and later plans refer to
+    the written copy only.
     """
     storage_root(df.sparkSession)
-    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
 
 
 def reuse(df: DataFrame) -> DataFrame:
@@ -71,12 +76,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
     The bound is measured, not assumed: a lookup that has grown past it stays a
     normal join side, and Spark plans a shuffle join (with AQE skew handling).
-    The side is persisted first, so counting it and joining it compute it once.
+    The side is computed once: kept while it is counted, then written as a
+    checkpoint, so the join's plan refers to a small stored table instead of
+    carrying the lookup's whole plan.
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
     kept = reuse(df)
     rows = kept.limit(limit + 1).count()
     if rows <= limit:
-        return F.broadcast(kept)
+        return F.broadcast(cut_lineage(kept))
     kept.unpersist()
     return df

@@ -34,10 +34,13 @@ SETTLEMENT_TARGETS = SETTLEMENT_FACT_COLUMNS
 
 
 def resolved_header_map(header_map: DataFrame) -> DataFrame:
-    """One target per raw header: for a repeated name the highest ord wins."""
-    return (header_map.filter(F.col("org_column_name").isNotNull())
-            .groupBy("org_column_name")
-            .agg(F.max_by("new_column_name", "ord").alias("new_column_name")))
+    """One target per raw header: for a repeated name the highest ord wins.
+
+    Kept once computed, since every header lookup of a job reads it.
+    """
+    return reuse(header_map.filter(F.col("org_column_name").isNotNull())
+                 .groupBy("org_column_name")
+                 .agg(F.max_by("new_column_name", "ord").alias("new_column_name")))
 
 
 def report_lines(lines: DataFrame, kinds) -> DataFrame:
