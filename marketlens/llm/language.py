@@ -158,9 +158,10 @@ def train(labelled: DataFrame, settings: LanguageSettings | None = None) -> Lang
         mine = np.flatnonzero(lang == name)
         mine = mine[np.argsort(gram[mine])]
         found[str(name)] = (gram[mine], count[mine])
+    if not found:
+        return LanguageModel([], [], [], [], [], 0.0)
     model = kneser_ney(found)
-    if model.langs:
-        _calibrate(model, labelled, settings)
+    _calibrate(model, labelled, settings)
     return model
 
 

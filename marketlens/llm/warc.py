@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In,
-                                    InputPartition, StringStartsWith, WriterCommitMessage)
+                                    InputPartition, IsNotNull, StringStartsWith, WriterCommitMessage)
 
 from marketlens.llm.common import read_table, stored
 from marketlens.session import run_folder
@@ -142,10 +142,10 @@ class WarcReader(DataSourceReader):
         self.tests: list[tuple[str, str, object]] = []
 
     def pushFilters(self, filters):
-        kinds = {EqualTo: "is", In: "in", StringStartsWith: "starts"}
+        kinds = {EqualTo: "is", In: "in", StringStartsWith: "starts", IsNotNull: "there"}
         for x in filters:
             if type(x) in kinds and len(x.attribute) == 1 and x.attribute[0] in HEADERS:
-                self.tests.append((x.attribute[0], kinds[type(x)], x.value))
+                self.tests.append((x.attribute[0], kinds[type(x)], getattr(x, "value", None)))
             else:
                 yield x
 
@@ -168,7 +168,8 @@ class WarcReader(DataSourceReader):
     def _wanted(self, row: dict) -> bool:
         for name, how, value in self.tests:
             own = row[name]
-            if own is None or not (own == value if how == "is" else own in value if how == "in" else own.startswith(value)):
+            if own is None or (how == "is" and own != value) or (how == "in" and own not in value) or (
+                    how == "starts" and not own.startswith(value)):
                 return False
         return True
 
