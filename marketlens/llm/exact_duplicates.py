@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import lower_ascii, stored
 from marketlens.session import run_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk. Many small stores are usual here, so none reserves disk space ahead.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -35,19 +40,19 @@ def sha256(text: Column) -> Column:
 def _start(stream: DataFrame, folder: str) -> None:
     """Run the stream over all files that have arrived, then stop."""
     spark = stream.sparkSession
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        def keep(batch: DataFrame, number: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{folder}/groups/batch={number}")
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+
+    def keep(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/groups/batch={number}")
 
+    try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         (stream.writeStream.outputMode("update").foreachBatch(keep)
          .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def copy_groups(spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text",
