@@ -27,7 +27,7 @@ def week(name: Column) -> Column:
     """Report week: the third field's digits when that field is ``<digits>W``."""
     field = F.try_element_at(F.split(name, "-"), F.lit(3))
     digits = F.regexp_extract(field, r"^([0-9]+)W$", 1)
-    return F.when(digits != "", digits.cast("int"))
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def file_format(name: Column) -> Column:

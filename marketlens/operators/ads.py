@@ -15,7 +15,7 @@ from marketlens.operators.campaigns import campaign_tokens, split_measures
 from marketlens.operators.catalogue import catalogue_by_sku
 from marketlens.operators.resolve import attach_models, resolve_tokens
 from marketlens.schemas import CAMPAIGN_SUMS, DISPLAY_AD_SUMS, PRODUCT_AD_SUMS, SPLIT_MEASURES
-from marketlens.session import reuse
+from marketlens.session import landed
 
 
 def nonzero_spend(df: DataFrame, column: str = "spend") -> DataFrame:
@@ -69,7 +69,7 @@ def token_totals(ad_rows: DataFrame, keys, measures, literal: bool = False,
         shares = nonzero_spend(shares)
     totals = shares.groupBy(*keys, "token").agg(
         F.count(F.lit(1)).alias("token_rows"), *[F.sum(m).alias(m) for m in measures])
-    return reuse(totals)
+    return landed(totals, "token-totals")
 
 
 def resolved_totals(totals: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -98,33 +98,24 @@ def spend_totals(ad_fact: DataFrame, catalogue: DataFrame, keys) -> DataFrame:
 
 
 def ad_spend_by_model(ad_fact: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Spend over all kinds by (account, country, cleaned model_no), '' included."""
-    return ad_spend_with_check(ad_fact, catalogue)[0]
+    """Spend over all kinds by (account, country, cleaned model_no), '' included.
 
-
-def ad_spend_with_check(ad_fact: DataFrame, catalogue: DataFrame):
-    """Spend by model plus an Observation of the resolution check.
-
-    The check rides along the same pass (no extra job): after an action on
-    the returned DataFrame, ``observation.get`` holds rows_out (token rows
-    after models are attached), null_models and empty_models. Resolution is
-    complete when null_models is 0 and rows_out equals the token rows of the
-    fact (``resolution_audit`` reports both sides as a table).
+    Resolution must give every token row exactly one model. The job fails if
+    a row was lost, repeated or left without one.
     """
-    from pyspark.sql import Observation
     totals = token_totals(ad_fact, ("account", "country"), ("spend",))
-    check = Observation("resolution")
-    resolved = resolved_totals(totals, catalogue).withColumn(
-        "model_no", clean_model_no(F.col("model_no")))
-    tagged = resolved.observe(
-        check,
-        F.coalesce(F.sum("token_rows"), F.lit(0)).alias("rows_out"),
-        F.coalesce(F.sum(F.when(F.col("model_no").isNull(), F.col("token_rows"))), F.lit(0))
-        .alias("null_models"),
-        F.coalesce(F.sum(F.when(F.col("model_no") == "", F.col("token_rows"))), F.lit(0))
-        .alias("empty_models"))
-    out = tagged.groupBy("account", "country", "model_no").agg(_sum_shares("spend"))
-    return out, check
+    resolved = landed(resolved_totals(totals, catalogue).withColumn(
+        "model_no", clean_model_no(F.col("model_no"))), "resolved-spend")
+    check_resolution(totals, resolved)
+    return resolved.groupBy("account", "country", "model_no").agg(_sum_shares("spend"))
+
+
+def check_resolution(totals: DataFrame, resolved: DataFrame) -> None:
+    """Raise unless ``resolved`` has the token rows of ``totals``, each with a model."""
+    expected = totals.agg(F.sum("token_rows")).first()[0] or 0
+    found, missing = resolved.agg(F.sum("token_rows"), F.count_if(F.col("model_no").isNull())).first()
+    if (found or 0) != expected or missing:
+        raise ValueError(f"token resolution gave {found or 0} rows for {expected}, {missing} of them without a model")
 
 
 def weekly_ad_spend_by_model(ad_fact: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from marketlens.functions.amounts import (parse_integer, parse_localised_amount,
 from marketlens.schemas import (AD_COUNT_COLUMNS, AD_MONEY_COLUMNS, ALL_KINDS,
                                 SETTLEMENT_MEASURES)
 from marketlens.sources import lines as L
-from marketlens.session import bounded_broadcast
+from marketlens.session import landed
 
 
 def _ad_parse(c: str):
@@ -73,10 +73,10 @@ def file_status_report(report_files: DataFrame, raw_settlements: DataFrame | Non
     joined = report_files.select("file_name")
     if located_headers is not None:
         located = located_headers.select("file_name", "header_line")
-        joined = joined.join(bounded_broadcast(located), "file_name", "left")
+        joined = joined.join(landed(located), "file_name", "left")
     else:
         joined = joined.withColumn("header_line", F.lit(None).cast("int"))
-    joined = joined.join(bounded_broadcast(stats), "file_name", "left")
+    joined = joined.join(landed(stats), "file_name", "left")
     rows = F.coalesce(F.col("data_rows"), F.lit(0))
     status = (F.when(~kind.isin(*ALL_KINDS), F.lit("unknown_kind"))
               .when(~names.has_known_format(fn), F.lit("unknown_format"))

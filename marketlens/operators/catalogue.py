@@ -11,19 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import clean_model_no
-from marketlens.session import cut_lineage, reuse
+from marketlens.operators.components import connected_components
 
 CATALOGUE_COLUMNS = ("ord", "sku", "asin", "model_no")
 
 
 def first_row_by(catalogue: DataFrame, key: str) -> DataFrame:
-    """One catalogue row per distinct ``key`` (null is its own group): lowest ord.
-
-    Kept once computed, since resolution reads it several times.
-    """
+    """One catalogue row per distinct ``key`` (null is its own group): lowest ord."""
     others = [c for c in CATALOGUE_COLUMNS if c != key]
     first = F.min(F.struct(*others)).alias("first")
-    return reuse(catalogue.groupBy(key).agg(first)
+    return (catalogue.groupBy(key).agg(first)
             .select(*[F.col(key) if c == key else F.col(f"first.{c}").alias(c)
                       for c in CATALOGUE_COLUMNS]))
 
@@ -65,29 +62,14 @@ def catalogue_key_conflicts(catalogue: DataFrame) -> DataFrame:
 def sku_family_components(catalogue: DataFrame) -> DataFrame:
     """Connected components of catalogue rows linked by equal sku, asin or model_no.
 
-    Label propagation over a bipartite graph of rows and key values: each
-    round, a key takes the smallest label among its rows, then each row the
-    smallest label among its keys. Each round is two aggregations and two
-    joins on the key, and the labels are written out (lineage cut) so rounds
-    never replay. It stops at the fixed point, when no label changes.
+    Each row is linked to the first row of each of its key values, which
+    connects the same rows as linking all pairs would.
     """
     keys = [F.concat(F.lit(f"{c}:"), F.col(c)) for c in ("sku", "asin", "model_no")]
-    edges = cut_lineage(
-        catalogue.select("ord", F.explode(F.array(*keys)).alias("key"))
-        .filter(F.col("key").isNotNull()).distinct())
-    labels = cut_lineage(catalogue.select("ord", F.col("ord").alias("label")))
-    while True:
-        key_label = (edges.join(labels, "ord")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        pulled = (edges.join(key_label, "key")
-                  .groupBy("ord").agg(F.min("key_label").alias("pulled")))
-        new_labels = cut_lineage(
-            labels.join(pulled, "ord", "left")
-            .select("ord", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                    (F.col("pulled") < F.col("label")).alias("changed")))
-        labels = new_labels.select("ord", "label")
-        if new_labels.filter(F.col("changed")).limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_rows"))
-    return (labels.join(sizes, "label")
-            .select("ord", F.col("label").alias("family_id"), "family_rows"))
+    rows = catalogue.select("ord", F.explode(F.array(F.concat(F.lit("ord:"), "ord"), *keys)).alias("key"))
+    rows = rows.filter(F.col("key").isNotNull())
+    links = rows.join(rows.groupBy("key").agg(F.min("ord").alias("first")), "key")
+    families = connected_components(links, "ord", "first").withColumnsRenamed(
+        {"node": "ord", "component": "family_id"})
+    sizes = families.groupBy("family_id").agg(F.count(F.lit(1)).alias("family_rows"))
+    return families.join(sizes, "family_id").select("ord", "family_id", "family_rows")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.amounts import ratio
 from marketlens.functions.text import clean_model_no
+from marketlens.session import join_null_safe
 
 
 def order_report(df: DataFrame, keys) -> DataFrame:
@@ -30,7 +31,7 @@ def model_ad_cost_ratio(spend: DataFrame, summary: DataFrame) -> DataFrame:
              .groupBy("country", "account", "model_no")
              .agg(F.sum("sales_amount").cast("decimal(28,4)").alias("sales_amount")))
     ads = spend.select("country", "account", "model_no", F.col("spend").alias("ad_spend"))
-    both = ads.join(sales, ["country", "account", "model_no"], "full_outer")
+    both = join_null_safe(ads, sales, ["country", "account", "model_no"], "full_outer")
     ad_spend = F.coalesce("ad_spend", F.lit(0).cast("decimal(38,6)")).cast("decimal(38,6)")
     sales_amount = F.coalesce("sales_amount", F.lit(0)).cast("decimal(28,4)")
     return both.select("country", "account", "model_no", ad_spend.alias("ad_spend"),
@@ -52,7 +53,7 @@ def account_pnl(fact: DataFrame, rollup: DataFrame, pools: DataFrame, after: Dat
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.join(p, keys, "full_outer")
+        out = join_null_safe(out, p, keys, "full_outer")
     money = "decimal(28,4)"
     return out.select(
         *keys,
@@ -61,27 +62,28 @@ def account_pnl(fact: DataFrame, rollup: DataFrame, pools: DataFrame, after: Dat
         F.coalesce("ad_spend", F.lit(0)).cast("decimal(38,6)").alias("ad_spend"))
 
 
-def spend_forecast(weekly: DataFrame, horizon: int = 4, history: int = 2) -> DataFrame:
+def spend_forecast(weekly: DataFrame, horizon: int = 4, history: int = 2, weeks: int = 52) -> DataFrame:
     """Next ``horizon`` weeks of spend per (country, model_no) by a linear trend.
 
-    Fitted per series with the built-in regression aggregates (regr_slope,
-    regr_intercept) over its weekly totals; series with fewer than
-    ``history`` weeks use their mean. Forecasts never go below 0.
+    All series end with the newest week of the data. Weeks without spend
+    since a series began count as 0, and week numbers start again at 1 after
+    ``weeks``. Series of fewer than ``history`` weeks use their mean, and
+    forecasts never go below 0. Spend without a report week can't be placed
+    in time and is left out.
     """
-    y = F.col("spend").cast("double")
-    x = F.col("week").cast("double")
-    fit = (weekly.filter(F.col("week").isNotNull())
-           .groupBy("country", "model_no")
-           .agg(F.expr("regr_slope(cast(spend as double), cast(week as double))").alias("slope"),
-                F.expr("regr_intercept(cast(spend as double), cast(week as double))")
-                .alias("intercept"),
-                F.avg(y).alias("mean"), F.count(F.lit(1)).alias("weeks"),
-                F.max(x).alias("last_week")))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    week = (F.col("last_week") + F.col("step"))
-    trend = F.col("intercept") + F.col("slope") * week
-    value = F.when((F.col("weeks") >= history) & F.col("slope").isNotNull(), trend) \
-        .otherwise(F.col("mean"))
-    return ahead.select("country", "model_no", week.cast("int").alias("week"),
-                        F.greatest(value, F.lit(0.0)).alias("forecast_spend"),
+    known = weekly.filter(F.col("week").isNotNull()).groupBy("country", "model_no", "week").agg(
+        F.sum("spend").cast("double").alias("spend"))
+    began = known.groupBy("country", "model_no").agg(F.min("week").alias("began"))
+    newest = known.agg(F.max("week").alias("newest"))
+    spans = began.join(newest, F.col("began") <= F.col("newest")).withColumn(
+        "week", F.explode(F.sequence("began", "newest")))
+    filled = join_null_safe(spans, known, ["country", "model_no", "week"], "left").withColumn(
+        "spend", F.coalesce("spend", F.lit(0.0)))
+    fit = filled.groupBy("country", "model_no", "newest").agg(
+        F.regr_slope("spend", "week").alias("slope"), F.regr_intercept("spend", "week").alias("intercept"),
+        F.avg("spend").alias("mean"), F.count(F.lit(1)).alias("weeks"))
+    ahead = fit.withColumn("week", F.explode(F.sequence(F.col("newest") + 1, F.col("newest") + horizon)))
+    trend = F.when(F.col("weeks") >= history, F.col("intercept") + F.col("slope") * F.col("week"))
+    return ahead.select("country", "model_no", ((F.col("week") - 1) % weeks + 1).cast("int").alias("week"),
+                        F.greatest(F.coalesce(trend, F.col("mean")), F.lit(0.0)).alias("forecast_spend"),
                         F.col("weeks").cast("bigint").alias("history_weeks"))

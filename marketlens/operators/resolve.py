@@ -21,7 +21,7 @@ from marketlens.functions.text import char_grams
 from marketlens.functions.text import like_matches, like_pattern
 from marketlens.operators.catalogue import (catalogue_by_asin, catalogue_by_sku,
                                             distinct_models)
-from marketlens.session import bounded_broadcast, reuse
+from marketlens.session import landed
 
 GRAM = 3
 
@@ -90,7 +90,7 @@ def resolve_tokens(tokens: DataFrame, catalogue: DataFrame) -> DataFrame:
               .select(F.col("sku").alias("token"), F.col("model_no").alias("sku_model")))
     models = (distinct_models(catalogue).filter(F.col("model_no").isNotNull())
               .select(F.col("model_no").alias("token"), F.lit(True).alias("is_model")))
-    tiered = reuse(distinct.join(by_sku, "token", "left").join(models, "token", "left"))
+    tiered = landed(distinct.join(by_sku, "token", "left").join(models, "token", "left"))
     missed = (tiered.filter(F.col("sku_model").isNull() & F.col("is_model").isNull())
               .select("token", like_pattern(F.col("token")).alias("pattern")))
     liked = like_lookup(missed.filter(F.col("pattern").isNotNull()), catalogue)
@@ -118,7 +118,7 @@ def like_patterns(tokens: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def attach_models(rows: DataFrame, resolved: DataFrame) -> DataFrame:
     """Add tier and model_no to rows carrying a ``token`` column."""
-    lookup = bounded_broadcast(resolved)
+    lookup = landed(resolved)
     return rows.join(lookup, "token", "left")
 
 

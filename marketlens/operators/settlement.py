@@ -22,7 +22,7 @@ from marketlens.schemas import (AFTER_SALES_TYPES, DEFAULT_DESCRIPTION, DISPLAY_
                                 FBA_SHIPPING_POOL, ORDER_SUM_COLUMNS, SALES_TYPES,
                                 SETTLEMENT_MEASURES, SUMMARY_KEYS, SUMMARY_POOLS,
                                 TT_ADJUSTMENT, TT_ORDER, TT_REFUND)
-from marketlens.session import bounded_broadcast, cut_lineage
+from marketlens.session import cut_lineage, join_null_safe, landed
 
 AMOUNT = "decimal(28,4)"
 KEYS = list(SUMMARY_KEYS)
@@ -123,7 +123,7 @@ class SettlementCube:
                    .agg(F.count(F.lit(1)).alias("rows"),
                         *[F.sum(c).alias(c) for c in ORDER_SUM_COLUMNS]))
         cube = cut_lineage(grouped)
-        models = bounded_broadcast(
+        models = landed(
             resolve_settlement_skus(cube.select("sku"), catalogue).select("sku", "model_no"))
         self.cube = cube.join(models, "sku", "left")
 
@@ -177,8 +177,8 @@ def share(sales_amount: Column, amount: Column, total_sales: Column) -> Column:
 
 def allocate_fee_pools(rollup: DataFrame, pools: DataFrame) -> DataFrame:
     """Each model's share of each of its account's pools, by sales_amount."""
-    with_s = rollup.join(account_sales(rollup), ACCOUNT)
-    return (with_s.join(pools, ACCOUNT)
+    with_s = join_null_safe(rollup, account_sales(rollup), ACCOUNT)
+    return (join_null_safe(with_s, pools, ACCOUNT)
             .select(*KEYS, "pool",
                     share(F.col("sales_amount"), F.col("amount"),
                           F.col("account_sales")).alias("share")))
@@ -189,7 +189,7 @@ def unallocated_fee_pools(rollup: DataFrame, pools: DataFrame) -> DataFrame:
     s = account_sales(rollup)
     reason = F.when(F.col("account_sales").isNull(), F.lit("no_orders")) \
         .when(F.col("account_sales") == 0, F.lit("zero_sales"))
-    return (pools.join(s, ACCOUNT, "left")
+    return (join_null_safe(pools, s, ACCOUNT, "left")
             .select("country", "account", "pool", "amount", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
@@ -212,8 +212,8 @@ def settlement_summary(cube: SettlementCube) -> DataFrame:
     names = [p for _, p in SUMMARY_POOLS]
     if literal:
         names = names + [_ORDER_FREIGHT, _ADJUSTMENT_FREIGHT]
-    per_account = account_sales(rollup).join(_pool_amounts(pools, names), ACCOUNT, "left")
-    with_shares = rollup.join(per_account, ACCOUNT, "left")
+    per_account = join_null_safe(account_sales(rollup), _pool_amounts(pools, names), ACCOUNT, "left")
+    with_shares = join_null_safe(rollup, per_account, ACCOUNT, "left")
     shares = {name: share(F.col("sales_amount"), F.col(f"amt_{i}"), F.col("account_sales"))
               for i, name in enumerate(names)}
     pool_cols = {}
@@ -226,7 +226,7 @@ def settlement_summary(cube: SettlementCube) -> DataFrame:
     orders = with_shares.select(*KEYS, *[F.col(c) for c in ORDER_SUM_COLUMNS],
                                 *[v.alias(k) for k, v in pool_cols.items()],
                                 F.lit(True).alias("has_orders"))
-    both = orders.join(after, KEYS, "full_outer")
+    both = join_null_safe(orders, after, KEYS, "full_outer")
 
     def z(c, dtype=AMOUNT):
         return F.coalesce(F.col(c), F.lit(0)).cast(dtype)

@@ -97,11 +97,7 @@ def campaign_ad_kpis_literal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_spend_by_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Spend of all kinds by account, country and cleaned model number.
-
-    ``operators.ads.ad_spend_with_check`` returns the same report with
-    an Observation of the resolution check, filled by the same pass.
-    """
+    """Spend of all kinds by account, country and cleaned model number."""
     st = store(spark, folder)
     return ops.ad_spend_by_model(ad_fact(st), st.product_codes)
 

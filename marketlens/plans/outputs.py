@@ -44,34 +44,33 @@ def read_report(spark: SparkSession, out: str, report: str) -> DataFrame:
     latest = log.orderBy(F.desc("committed_at"), F.desc("run_id")).select("run_id").first()
     if latest is None:
         raise FileNotFoundError(f"no export of {report} under {out}")
-    return spark.read.parquet(f"{out}/{report}/run_id={latest.run_id}")
+    return spark.read.parquet(f"{out}/{latest.run_id}/{report}")
 
 
 def export_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the four reports (and a display-labelled summary) under ``out``.
 
-    Each report has its own folder, partitioned by country and account. A run
-    writes new folders and then appends one commit record per report, so a
-    rerun replaces what ``read_report`` returns without deleting anything, and
-    an interrupted run leaves the last committed export in place. Returns the
+    Every run has a folder of its own, with one folder per report inside,
+    partitioned by country and account. Commit records follow once all reports
+    are written, so a rerun replaces what ``read_report`` returns without
+    deleting anything, and an interrupted run leaves the last export in place. Returns the
     rows written per (report, country, account), counted from the written files.
     """
     out = out or f"{storage_root(spark)}/marketlens/reports"
     run_id = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     jobs = {"product_ad_kpis": ads.product_ad_kpis, "campaign_ad_kpis": ads.campaign_ad_kpis,
             "ad_spend_by_model": ads.ad_spend_by_model,
-            "settlement_summary": settlements.settlement_summary}
+            "settlement_summary": settlements.summary_rows}
     written = None
     committed = []
     for name, job in jobs.items():
         df = job(spark, folder)
         if name == "settlement_summary":
-            df = df.persist()
             labelled = display_labelled_columns(df)
-            write_report(labelled, f"{out}/labelled_settlement_summary/run_id={run_id}",
-                         [COUNTRY_LABEL, "account"], partitions=(COUNTRY_LABEL, "account"))
+            write_report(labelled, f"{out}/{run_id}/labelled_settlement_summary",
+                         [COUNTRY_LABEL, "account", labelled.columns[2]], partitions=(COUNTRY_LABEL, "account"))
             committed.append("labelled_settlement_summary")
-        path = f"{out}/{name}/run_id={run_id}"
+        path = f"{out}/{run_id}/{name}"
         write_report(df, path, REPORT_KEYS[name])
         committed.append(name)
         back = spark.read.schema(df.schema).parquet(path)

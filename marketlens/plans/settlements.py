@@ -12,9 +12,9 @@ from marketlens.functions.names import week
 from marketlens.operators import reports
 from marketlens.operators import resolve
 from marketlens.operators import settlement as ops
-from marketlens.plans.common import ad_fact, cube, settlement_fact, store
+from marketlens.plans.common import ad_fact, cube, settlement_fact, store, write_partitioned
 from marketlens.schemas import SALES_TYPES, SUMMARY_KEYS
-from marketlens.session import bounded_broadcast
+from marketlens.session import landed, run_folder
 
 
 def classify_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +62,21 @@ def after_sales_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return cube(store(spark, folder)).after_sales().drop("refund_groups")
 
 
-def settlement_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales, allocated account fees, refunds and adjustments per model."""
-    return ops.settlement_summary(cube(store(spark, folder)))
+def summary_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement summary, computed once and read from its written rows."""
+    return landed(ops.settlement_summary(cube(store(spark, folder))), "summary-rows")
+
+
+def settlement_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Sales, allocated account fees, refunds and adjustments per model.
+
+    Writes the summary to a new folder, partitioned by country and account,
+    and a copy with display labels beside it. Returns the rows.
+    """
+    rows, out = summary_rows(spark, folder), out or run_folder(spark, "settlement-summary")
+    write_partitioned(rows, f"{out}/summary", mode="errorifexists")
+    ops.display_labelled_columns(rows).write.parquet(f"{out}/labelled")
+    return rows
 
 
 def settlement_summary_literal(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,16 +85,19 @@ def settlement_summary_literal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_settlement_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.labelled_settlement_summary(settlement_summary(spark, folder))
+    """The summary by display label; also written with the labels as column headers."""
+    rows = summary_rows(spark, folder)
+    ops.display_labelled_columns(rows).write.parquet(f"{run_folder(spark, 'labelled-summary')}/labelled")
+    return ops.labelled_settlement_summary(rows)
 
 
 def refund_rate_by_model(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.refund_rate_by_model(settlement_summary(spark, folder))
+    return ops.refund_rate_by_model(summary_rows(spark, folder))
 
 
 def top_models_by_sales(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The ``top`` models by settled sales amount per country, over all accounts."""
-    summary = settlement_summary(spark, folder)
+    summary = summary_rows(spark, folder)
     per_model = (summary.groupBy("country", "model_no")
                  .agg(F.sum("sales_amount").cast("decimal(28,4)").alias("sales_amount")))
     return reports.top_per_group(per_model, ["country"], "sales_amount", top) \
@@ -96,7 +111,7 @@ def _order_rows(st, extra=()):
     rows = rows.filter(F.col("transaction_type").isin(*SALES_TYPES) & F.col("sku").isNotNull())
     models = resolve.resolve_settlement_skus(rows.select("sku"), st.product_codes) \
         .select("sku", "model_no")
-    return rows.join(bounded_broadcast(models), "sku", "left")
+    return rows.join(landed(models), "sku", "left")
 
 
 def weekly_sales_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +145,7 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def model_ad_cost_ratio(spark: SparkSession, folder: str) -> DataFrame:
     from marketlens.plans.ads import ad_spend_by_model
     return reports.model_ad_cost_ratio(ad_spend_by_model(spark, folder),
-                                       settlement_summary(spark, folder))
+                                       summary_rows(spark, folder))
 
 
 def account_pnl(spark: SparkSession, folder: str) -> DataFrame:

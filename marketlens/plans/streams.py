@@ -21,21 +21,21 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_settlement_ingest(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
-    return landing.ingest_stream(spark, _listing(spark, folder), st.settlement_lines,
+    return landing.ingest_stream(spark, _listing(spark, folder), lambda: st.settlement_lines,
                                  st.header_map, run_folder(spark, "stream_settlements"),
                                  settlement=True)
 
 
 def stream_ad_ingest(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
-    return landing.ingest_stream(spark, _listing(spark, folder), st.ad_lines, st.header_map,
+    return landing.ingest_stream(spark, _listing(spark, folder), lambda: st.ad_lines, st.header_map,
                                  run_folder(spark, "stream_ads"), settlement=False)
 
 
 def stream_spend_by_model(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
     out = run_folder(spark, "stream_spend")
-    ingest = landing.FactIngest(spark, st.ad_lines, st.header_map, out, settlement=False)
+    ingest = landing.FactIngest(spark, lambda: st.ad_lines, st.header_map, out, settlement=False)
     job = landing.RunningSpend(spark, ingest, st.product_codes)
     landing.run_available(_listing(spark, folder), job.process, f"{out}/checkpoint")
     return job.result()
@@ -44,7 +44,8 @@ def stream_spend_by_model(spark: SparkSession, folder: str) -> DataFrame:
 def stream_settlement_summary(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
     out = run_folder(spark, "stream_summary")
-    ingest = landing.FactIngest(spark, st.settlement_lines, st.header_map, out, settlement=True)
+    ingest = landing.FactIngest(spark, lambda: st.settlement_lines, st.header_map, out,
+                                settlement=True)
     job = landing.AccountSummaries(spark, ingest, st.txn_rules, st.product_codes)
     landing.run_available(_listing(spark, folder), job.process, f"{out}/checkpoint")
     return job.result()

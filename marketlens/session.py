@@ -1,4 +1,4 @@
-"""Session-level helpers: shared storage, lineage cuts and checked broadcasts."""
+"""Session-level helpers: shared storage, lineage cuts, written lookups and null-safe joins."""
 
 from __future__ import annotations
 
@@ -9,12 +9,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Most rows a lookup side may hold before it is joined by shuffle instead of
-# broadcast. Override per session with the conf key below.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_ROWS_CONF = "marketlens.broadcast.maxRows"
-
-
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for landed tables and lineage cuts.
 
@@ -66,24 +60,24 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    value = spark.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
-
+def landed(df: DataFrame, job: str = "lookups") -> DataFrame:
+    """Write ``df`` to the storage root and go on from the written table.
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The bound is measured, not assumed: a lookup that has grown past it stays a
-    normal join side, and Spark plans a shuffle join (with AQE skew handling).
-    The side is computed once: kept while it is counted, then written as a
-    checkpoint, so the join's plan refers to a small stored table instead of
-    carrying the lookup's whole plan.
+    For lookups derived from larger tables. Spark reads the size in bytes from
+    the files and chooses the join by it, so no side is broadcast that has
+    grown too large.
     """
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    kept = reuse(df)
-    rows = kept.limit(limit + 1).count()
-    if rows <= limit:
-        return F.broadcast(cut_lineage(kept))
-    kept.unpersist()
-    return df
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null; the keys appear once."""
+    named = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    match = F.lit(True)
+    for k in keys:
+        match &= left[k].eqNullSafe(named[f"_right_{k}"])
+    both = left.join(named, match, how)
+    return both.withColumns({k: F.coalesce(left[k], named[f"_right_{k}"]) for k in keys}).drop(
+        *[f"_right_{k}" for k in keys])

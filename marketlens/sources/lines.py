@@ -27,20 +27,17 @@ from marketlens.schemas import (AD_COUNT_COLUMNS, AD_FACT_COLUMNS, AD_KINDS,
                                 AD_SPEND_HEADER, BYTE_ORDER_MARK,
                                 SETTLEMENT_FACT_COLUMNS, SETTLEMENT_KIND,
                                 SETTLEMENT_MEASURES)
-from marketlens.session import bounded_broadcast, reuse
+from marketlens.session import landed, reuse
 
 AD_TARGETS = tuple(c for c, _ in AD_FACT_COLUMNS)
 SETTLEMENT_TARGETS = SETTLEMENT_FACT_COLUMNS
 
 
 def resolved_header_map(header_map: DataFrame) -> DataFrame:
-    """One target per raw header: for a repeated name the highest ord wins.
-
-    Kept once computed, since every header lookup of a job reads it.
-    """
-    return reuse(header_map.filter(F.col("org_column_name").isNotNull())
-                 .groupBy("org_column_name")
-                 .agg(F.max_by("new_column_name", "ord").alias("new_column_name")))
+    """One target per raw header: for a repeated name the highest ord wins."""
+    return (header_map.filter(F.col("org_column_name").isNotNull())
+            .groupBy("org_column_name")
+            .agg(F.max_by("new_column_name", "ord").alias("new_column_name")))
 
 
 def report_lines(lines: DataFrame, kinds) -> DataFrame:
@@ -60,7 +57,7 @@ def locate_settlement_header(settlement_lines: DataFrame, header_map: DataFrame)
                        .filter(F.col("new_column_name") == "date_time")
                        .select(F.col("org_column_name").alias("first_cell")))
     found = (lines.filter(F.col("line_no").isin(7, 8))
-             .select("file_name", "line_no", F.element_at("cells", 1).alias("first_cell"))
+             .select("file_name", "line_no", F.try_element_at("cells", F.lit(1)).alias("first_cell"))
              .join(date_time_names, "first_cell", "left_semi")
              .groupBy("file_name").agg(F.max("line_no").alias("found")))
     files = lines.select("file_name").distinct()
@@ -103,7 +100,7 @@ def _settlement_header_cells(settlement_lines: DataFrame, header_map: DataFrame,
     hm = resolved_header_map(header_map)
     cells = _explode_header(
         report_lines(settlement_lines, [SETTLEMENT_KIND])
-        .join(bounded_broadcast(located), "file_name")
+        .join(landed(located), "file_name")
         .filter(F.col("line_no") == F.col("header_line")))
     return (cells.join(hm, cells.raw_header == hm.org_column_name, "left")
             .select("file_name", "position", "raw_header",
@@ -149,7 +146,7 @@ def _pick_cells(lines: DataFrame, layout: DataFrame, targets,
     cell = [F.try_element_at("cells", F.col(f"pos_{t}")) for t in targets]
     picked = [(empty_to_null(c) if empty_as_null else c).alias(t)
               for c, t in zip(cell, targets)]
-    return (lines.join(bounded_broadcast(layout), "file_name")
+    return (lines.join(landed(layout), "file_name")
             .filter(F.col("line_no") > F.col("header_line"))
             .select("file_name", "line_no", *picked)
             .distinct())

@@ -12,6 +12,8 @@ repeated listing) are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from marketlens.operators import ads as ad_ops
 from marketlens.operators import settlement as st_ops
 from marketlens.schemas import (AD_FACT_DDL, AD_KINDS, SETTLEMENT_FACT_DDL, SETTLEMENT_KIND,
                                 SUMMARY_DDL)
+from marketlens.session import landed
 from marketlens.sources import lines as L
 
 LISTING_SCHEMA = "file_name string, byte_size bigint, landed_at timestamp"
@@ -46,11 +49,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def _new_files(spark: SparkSession, listing: DataFrame, status_path: str, batch_id: int,
                kinds) -> DataFrame:
-    """Files of this batch not loaded by an earlier batch, in landing order."""
+    """Files to load now: the batch's own, and earlier ones whose lines had not arrived."""
     files = (listing.filter(names.of_kinds(F.col("file_name"), kinds))
              .groupBy("file_name").agg(F.min("landed_at").alias("landed_at")))
-    done = _read_or_empty(spark, status_path, "file_name string, batch_id int") \
-        .filter(F.col("batch_id") < batch_id).select("file_name")
+    earlier = _read_or_empty(spark, status_path, "file_name string, landed_at timestamp, loaded boolean, "
+                             "batch_id int").filter(F.col("batch_id") < batch_id)
+    done = earlier.filter("loaded").select("file_name")
+    files = files.unionByName(earlier.filter("NOT loaded").select("file_name", "landed_at")).groupBy(
+        "file_name").agg(F.min("landed_at").alias("landed_at"))
     return files.join(done, "file_name", "left_anti")
 
 
@@ -61,9 +67,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partitions=()) -> None
 
 
 class FactIngest:
-    """Loads each newly listed file's lines into a fact table, exactly once."""
+    """Loads each newly listed file's lines into a fact table, exactly once.
+
+    ``lines`` opens the lines table. Every batch opens it anew, so it sees the
+    files that have arrived since; a listed file without lines is tried again.
+    """
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, header_map: DataFrame,
+    def __init__(self, spark: SparkSession, lines: Callable[[], DataFrame], header_map: DataFrame,
                  folder: str, settlement: bool):
         self.spark = spark
         self.lines = lines
@@ -81,17 +91,17 @@ class FactIngest:
 
     def process(self, listing: DataFrame, batch_id: int) -> DataFrame:
         """Load the batch's new files; returns the rows written."""
-        files = _new_files(self.spark, listing, self.status_path, batch_id, self.kinds)
-        files = files.persist()
-        lines = self.lines.join(F.broadcast(files.select("file_name")), "file_name", "left_semi")
+        files = landed(_new_files(self.spark, listing, self.status_path, batch_id, self.kinds), "new-files")
+        lines = self.lines().join(files.select("file_name"), "file_name", "left_semi")
+        arrived = landed(lines.select("file_name").distinct(), "arrived-files").withColumn("loaded", F.lit(True))
         fact = self.load(lines)
         _write_batch(fact, self.fact_path, batch_id, ("country", "account"))
         written = self.fact(batch_id)
         counts = written.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
         status = files.join(counts, "file_name", "left").select(
             "file_name", "landed_at", F.coalesce("data_rows", F.lit(0)).alias("data_rows"))
+        status = status.join(arrived, "file_name", "left").withColumn("loaded", F.coalesce("loaded", F.lit(False)))
         _write_batch(status, self.status_path, batch_id)
-        files.unpersist()
         return written
 
     def fact(self, batch_id: int | None = None) -> DataFrame:
@@ -112,7 +122,7 @@ def run_available(listing: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def ingest_stream(spark: SparkSession, listing: DataFrame, lines: DataFrame,
+def ingest_stream(spark: SparkSession, listing: DataFrame, lines: Callable[[], DataFrame],
                   header_map: DataFrame, folder: str, settlement: bool) -> DataFrame:
     """Run the incremental load and return the fact table it maintains."""
     job = FactIngest(spark, lines, header_map, folder, settlement)
@@ -173,9 +183,9 @@ class AccountSummaries:
 
     def process(self, listing: DataFrame, batch_id: int) -> None:
         rows = self.ingest.process(listing, batch_id)
-        touched = rows.select("country", "account").distinct()
-        fact = self.ingest.fact().join(F.broadcast(touched), ["country", "account"],
-                                               "left_semi")
+        touched = rows.select(F.col("country").alias("c"), F.col("account").alias("a")).distinct()
+        fact = self.ingest.fact().join(touched, F.col("country").eqNullSafe(F.col("c"))
+                                       & F.col("account").eqNullSafe(F.col("a")), "left_semi")
         summary = st_ops.settlement_summary(
             st_ops.SettlementCube(fact, self.rules, self.catalogue))
         (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

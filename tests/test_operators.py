@@ -213,10 +213,13 @@ def test_small_reshaping_helpers(spark):
                                                       ("B", "Ads")]
 
 
-def test_spend_resolution_check_is_observed(spark, cat):
+def test_spend_job_reports_lost_and_repeated_token_rows(spark, cat):
     ad = _ads(spark, [("V1", 2, "V", "US", "A1", "AK101+AK102_VIDEO", Decimal(40), None, 1, 1, 1, 1),
                       ("A1", 2, "A", "US", "A1", None, Decimal(3), None, 1, 1, 1, 1)])
-    out, check = ads.ad_spend_with_check(ad, cat)
-    total = sum(r.spend for r in out.collect())
-    assert total == Decimal(43)
-    assert check.get == {"rows_out": 3, "null_models": 0, "empty_models": 1}
+    assert sum(r.spend for r in ads.ad_spend_by_model(ad, cat).collect()) == Decimal(43)
+    totals = spark.createDataFrame([("a", 2), ("b", 1)], "token string, token_rows bigint")
+    resolved = totals.withColumn("model_no", F.lit("M1"))
+    ads.check_resolution(totals, resolved)
+    for wrong in (resolved.limit(1), resolved.union(resolved), totals.withColumn("model_no", F.lit(None))):
+        with pytest.raises(ValueError, match="token resolution"):
+            ads.check_resolution(totals, wrong)

@@ -27,12 +27,12 @@ def test_ad_ingest_resumes_without_loss_or_repeat(spark, small_store, listing_di
     expected = ad_fact(st)
     # A first query sees only the first part of the listing and stops.
     first = landing.listing_stream(spark, listing_dir + "/part0", max_files=1)
-    landing.ingest_stream(spark, first, st.ad_lines, st.header_map, out, settlement=False)
+    landing.ingest_stream(spark, first, lambda: st.ad_lines, st.header_map, out, settlement=False)
     # A second query over every part, writing to the same fact table, must
     # load the remaining files once and skip those loaded before, including
     # the ones the last part lists again.
     whole = landing.listing_stream(spark, listing_dir + "/part*", max_files=1)
-    job = landing.FactIngest(spark, st.ad_lines, st.header_map, out, settlement=False)
+    job = landing.FactIngest(spark, lambda: st.ad_lines, st.header_map, out, settlement=False)
     landing.run_available(whole, job.process, out + "/checkpoint2")
     got = job.fact()
     assert got.count() == got.select("file_name", "line_no").distinct().count()
@@ -44,10 +44,10 @@ def test_rerun_of_finished_stream_changes_nothing(spark, small_store, tmp_path):
     out = str(tmp_path / "settlements")
     path = os.path.join(small_store, "report_files.parquet")
     first = landing.ingest_stream(spark, landing.listing_stream(spark, path),
-                                  st.settlement_lines, st.header_map, out, settlement=True)
+                                  lambda: st.settlement_lines, st.header_map, out, settlement=True)
     n = first.count()
     again = landing.ingest_stream(spark, landing.listing_stream(spark, path),
-                                  st.settlement_lines, st.header_map, out, settlement=True)
+                                  lambda: st.settlement_lines, st.header_map, out, settlement=True)
     assert again.count() == n and n > 0
     assert again.filter(F.col("file_name").startswith("P")).count() == n
 
@@ -64,14 +64,14 @@ def test_streamed_spend_and_summary_equal_batch_results(spark, small_store, list
     st = store(spark, small_store)
     listing = landing.listing_stream(spark, listing_dir + "/part*", max_files=1)
     out = str(tmp_path / "spend")
-    ingest = landing.FactIngest(spark, st.ad_lines, st.header_map, out, settlement=False)
+    ingest = landing.FactIngest(spark, lambda: st.ad_lines, st.header_map, out, settlement=False)
     spend = landing.RunningSpend(spark, ingest, st.product_codes)
     landing.run_available(listing, spend.process, out + "/checkpoint")
     assert _same(spend.result(), ad_ops.ad_spend_by_model(ad_fact(st), st.product_codes))
 
     out = str(tmp_path / "summary")
     listing = landing.listing_stream(spark, listing_dir + "/part*", max_files=1)
-    ingest = landing.FactIngest(spark, st.settlement_lines, st.header_map, out, settlement=True)
+    ingest = landing.FactIngest(spark, lambda: st.settlement_lines, st.header_map, out, settlement=True)
     summaries = landing.AccountSummaries(spark, ingest, st.txn_rules, st.product_codes)
     landing.run_available(listing, summaries.process, out + "/checkpoint")
     batch = st_ops.settlement_summary(
