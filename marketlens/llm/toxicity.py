@@ -28,14 +28,18 @@ HEADS = (4, 5, 6, 8, 10)  # bytes of a word's beginning that count as tokens
 @dataclass(frozen=True)
 class ToxicitySettings:
     """``prior`` is the weight of the corpus rate, in texts; ``lean`` the deviations
-    from it that make a token count; ``max_tokens`` bounds the model, strongest first;
-    ``calibration_rows`` is how many labelled texts fit the logistic curve."""
+    from it that make a token count, which must also have log-odds of ``least_odds``;
+    ``max_tokens`` bounds the model, strongest first. ``labelled_rows`` is how many
+    labels are learnt from at most, and ``calibration_rows`` how many of these texts
+    fit the logistic curve."""
 
     prior: float = 2.0
     lean: float = 5.0
+    least_odds: float = 1.5
     drift: float = 0.5
     max_tokens: int = 200_000
-    calibration_rows: int = 20_000
+    labelled_rows: int = 200_000
+    calibration_rows: int = 5_000
 
 
 @dataclass
@@ -147,15 +151,17 @@ def train(labelled: DataFrame, settings: ToxicitySettings | None = None) -> Toxi
                              slope=0.0, offset=log(rate / (1 - rate)))
     rate = toxic / texts
     lean = (F.col("toxic") - rate * F.col("texts")) / F.sqrt(F.col("texts") * rate * (1 - rate))
+    share = (F.col("toxic") + settings.prior * rate) / (F.col("texts") + settings.prior)
+    odds = F.log(share / (1 - share)) - log(rate / (1 - rate))
     found = (counted.select("text", "toxic").mapInArrow(_count, "token bigint, texts bigint, toxic bigint")
              .groupBy("token").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-             .withColumn("lean", lean).filter(F.col("lean") >= settings.lean)
+             .withColumn("lean", lean).filter((F.col("lean") >= settings.lean) & (odds >= settings.least_odds))
              .orderBy(F.desc("lean"), "token").limit(settings.max_tokens)).toArrow()
     token = found.column("token").to_numpy().view(np.uint64)
     order = np.argsort(token)
     n, k = (found.column(c).to_numpy().astype(float)[order] for c in ("texts", "toxic"))
-    odds = np.log((k + settings.prior * rate) / (n - k + settings.prior * (1 - rate))) - log(rate / (1 - rate))
-    model = ToxicityModel(token[order], np.maximum(odds, 0.1), settings.drift)
+    scores = np.log((k + settings.prior * rate) / (n - k + settings.prior * (1 - rate))) - log(rate / (1 - rate))
+    model = ToxicityModel(token[order], scores, settings.drift)
     clean_words = chars / 6 * (1 - rate)
     model.decay = _tail_decay((n - k + 0.5) / clean_words / (len(HEADS) + 1), model.scores, settings.drift)
     sample = rows.filter("fold = 0").orderBy(F.xxhash64("text", F.lit(1))).limit(settings.calibration_rows)
@@ -228,8 +234,10 @@ def held_out(doc_id: Column) -> Column:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths."""
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out(F.col("doc_id")))
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = (read_table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out(F.col("doc_id")))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(ToxicitySettings().labelled_rows))
+    # At most labelled_rows pairs of numbers: a few MB.
+    model = train(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     return score(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence", "passages")
