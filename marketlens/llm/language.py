@@ -25,6 +25,7 @@ from marketlens.llm.common import read_table, slices
 ORDER = 4
 UNKNOWN = "und"
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+_BLOCK = 1 << 18  # characters scored at once, so that one long text needs no more memory
 _BITS = [np.uint64(16 * n) for n in range(ORDER + 1)]
 
 
@@ -48,7 +49,7 @@ def packed_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     after a space. Characters beyond 16 bits are folded into them.
     """
     texts = [_NO_LETTERS.sub(" ", text or "").lower().strip() for text in texts]
-    texts = [f"   {text} " if text else "" for text in texts]
+    texts = [f"   {text} " if any(map(str.isalpha, text)) else "" for text in texts]
     chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     chars = ((chars ^ (chars >> 16) * 0x9E3) & 0xFFFF).astype(np.uint64)
     begins = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
@@ -90,6 +91,15 @@ class LanguageModel:
 
     def cross_entropy(self, grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Mean negative log probability per character: a row per text, a column per language."""
+        sums, row_of = np.zeros((len(begins) - 1, len(self.langs))), np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+        for a in range(0, len(grams), _BLOCK):
+            rows = row_of[a:a + _BLOCK]
+            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            sums[rows[first]] += np.add.reduceat(self._logs(grams[a:a + _BLOCK]), first, axis=0, dtype=np.float64)
+        return -sums / np.maximum(np.diff(begins), 1)[:, None]
+
+    def _logs(self, grams: np.ndarray) -> np.ndarray:
+        """Log probability of each character in every language."""
         total = np.zeros((len(grams), len(self.langs)), dtype=np.float32)
         left, keys = np.arange(len(grams)), grams
         for n in range(ORDER, 0, -1):
@@ -100,8 +110,7 @@ class LanguageModel:
             total[left[known]] += self.weights[n][at[known]]
             keys = keys & ((np.uint64(1) << _BITS[n - 1]) - np.uint64(1))
         total[left] += self.unseen
-        sums = np.concatenate([np.zeros((1, len(self.langs))), np.cumsum(total, axis=0, dtype=np.float64)])
-        return -(sums[begins[1:]] - sums[begins[:-1]]) / np.maximum(np.diff(begins), 1)[:, None]
+        return total
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
