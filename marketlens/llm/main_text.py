@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import read_table, slices, stored
 
 TEMPLATE_PAGES = 5  # a subtree on so many pages of a host belongs to its template
+SHARED_SUBTREES = 1_000_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
@@ -156,43 +157,73 @@ def main_text(blocks: list[tuple[str, Element]], template: set[int]) -> str:
     return "\n\n".join(declared or [words for words, _ in left])
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "html"):
-        found = [outer_subtrees(read_page(html or "")) for html in part.column("html").to_pylist()]
-        row = np.repeat(np.arange(len(found)), [len(x) for x in found])
-        yield pa.RecordBatch.from_arrays(
-            [part.column("key").take(pa.array(row)), part.column("host").take(pa.array(row)),
-             pa.array([d for x in found for d in x], pa.int64())], names=["key", "host", "subtree"])
+def _subtrees(enough: int | None):
+    """Each page's subtrees, named together with their site.
 
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "html"):
-        template = part.column("template").to_pylist()
-        texts = [main_text(read_page(html or ""), set(known or ()))
-                 for html, known in zip(part.column("html").to_pylist(), template, strict=True)]
-        yield pa.RecordBatch.from_arrays([part.column("id"), part.column("url"), pa.array(texts, pa.string())],
-                                         names=["id", "url", "text"])
+    Once ``enough`` pages of a part have shown a subtree, further ones can't
+    change whether it reaches that number, so they are left out.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "html"):
+            shown: dict[int, set[int]] = {}
+            for key, site, html in zip(*(part.column(c).to_pylist() for c in ("key", "site", "html")), strict=True):
+                for digest in outer_subtrees(read_page(html or "")):
+                    on = shown.setdefault(digest ^ site, set())
+                    if enough is None or len(on) < enough:
+                        on.add(key)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([d for d, on in shown.items() for _ in on], pa.int64()),
+                 pa.array([key for on in shown.values() for key in on], pa.int64())], names=["subtree", "key"])
+    return read
+
+
+def _extract(shared):
+    """Texts of pages; their templates come from ``shared`` or, without it, from each row."""
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "html"):
+            texts = []
+            for site, html, own in zip(*(part.column(c).to_pylist() for c in ("site", "html", "template")), strict=True):
+                blocks = read_page(html or "")
+                if shared is not None:
+                    named = np.array([d ^ site for d in outer_subtrees(blocks)], dtype=np.int64)
+                    at = np.searchsorted(shared.value, named)
+                    own = named[at < np.searchsorted(shared.value, named, side="right")].tolist()
+                texts.append(main_text(blocks, {d ^ site for d in own or ()}))
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("url"), pa.array(texts, pa.string())],
+                                             names=["id", "url", "text"])
+    return extract
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+                      template_pages: int = TEMPLATE_PAGES, shared_subtrees: int = SHARED_SUBTREES) -> DataFrame:
     """``id``, ``url`` and ``text`` of every row of ``pages``.
 
     Null html and pages without text give an empty text. Pages whose url is
     null or names no host count as one host. Pages alike in id, url and html
     count once towards a template. Other columns are not read.
+
+    Up to ``shared_subtrees`` template subtrees (8 bytes each) are sent to all
+    executors. If there are more, every page is joined with its own instead.
     """
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    rows = rows.withColumn("key", F.xxhash64("id", "url", "html"))
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1), F.lit("")))
-    found = stored(rows.select("key", host.alias("host"), "html").mapInArrow(
-        _subtrees, "key bigint, host string, subtree bigint").distinct(), "page-subtrees")
-    repeated = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= template_pages)
-    template = stored(found.join(repeated, ["host", "subtree"]).groupBy("key").agg(
-        F.collect_list("subtree").alias("template")), "page-templates")
+    host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1), F.lit("")))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
+                        F.xxhash64(host).alias("site"), F.xxhash64(id_col, url_col, html_col).alias("key"))
+    read = rows.select("key", "site", "html")
+    template = stored(read.mapInArrow(_subtrees(template_pages), "subtree bigint, key bigint").distinct()
+                      .groupBy("subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= template_pages)
+                      .select("subtree"), "site-templates")
+    known = template.limit(shared_subtrees + 1).toArrow().column(0).to_numpy()
+    shared = None
+    if len(known) <= shared_subtrees:
+        shared = pages.sparkSession.sparkContext.broadcast(np.sort(known))
+        rows = rows.withColumn("template", F.lit(None).cast("array<bigint>"))
+    else:
+        own = stored(read.mapInArrow(_subtrees(None), "subtree bigint, key bigint").join(template, "subtree", "left_semi")
+                     .groupBy("key").agg(F.collect_set("subtree").alias("template")), "page-templates")
+        rows = rows.join(own, "key", "left")
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.join(template, "key", "left").select("id", "url", "html", "template").mapInArrow(
-        _extract, f"id {id_type}, url string, text string")
+    return rows.select("id", "url", "html", "site", "template").mapInArrow(
+        _extract(shared), f"id {id_type}, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
