@@ -176,7 +176,11 @@ def train(labelled: DataFrame, settings: LanguageSettings | None = None) -> Lang
 
 def _calibrate(model: LanguageModel, labelled: DataFrame, settings: LanguageSettings) -> None:
     """Learn how far labelled texts stray from their language's usual cross-entropy."""
-    sample = (labelled.orderBy(F.xxhash64("text")).limit(settings.calibration_rows)
+    # The texts with the least hashes; the filter leaves few of the others to sort.
+    share = min(1.0, 4 * settings.calibration_rows / max(labelled.count(), 1))
+    order = F.xxhash64("text")
+    sample = (labelled.filter(order <= min(int((share - 0.5) * 2.0**64), 2**63 - 1)).orderBy(order)
+              .limit(settings.calibration_rows)
               .repartition(8).withColumn("chars", F.char_length("text")))
     rows = identify(sample, model, keep=["lang", "chars"]).filter("lang = lang_pred").collect()
     model.limits = np.tile([float(np.log(1 << 16)), 1.0, 1.0], (len(model.langs), 1))
