@@ -22,6 +22,7 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -32,7 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 # installed: ship the module's functions by value with each task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINES_SCHEMA = "file_name string, line_no int, cells array<string>, encoding string"
+LINES_SCHEMA = "file_name string, line_no int, cells array<string>, encoding string, error string"
+_LONE_CR = "\uffff"  # never a character of text
+# What reading damaged bytes or workbooks raises.
+_UNREADABLE = (ValueError, LookupError, StopIteration, AttributeError, TypeError, EOFError, NotImplementedError,
+               RuntimeError, zlib.error, zipfile.BadZipFile, ElementTree.ParseError)
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 
@@ -42,12 +47,19 @@ def decode_bytes(content: bytes) -> tuple[str, str]:
     try:
         return content.decode("utf-8"), "utf-8"
     except UnicodeDecodeError:
-        return content.decode("gbk", errors="replace"), "gbk"
+        return content.decode("gbk"), "gbk"
 
 
 def split_records(text: str) -> list[list[str]]:
-    """Comma-separated records of a text file; quoted fields may hold commas and newlines."""
-    return [row if row else [""] for row in csv.reader(io.StringIO(text, newline=""))]
+    """Comma-separated records of a text file; an empty line has no cells.
+
+    Quoted fields may hold commas and line breaks. Records end at LF or CRLF;
+    a lone CR is text, so it is masked while the csv module reads.
+    """
+    csv.field_size_limit(2**31 - 1)
+    masked = re.sub("\r(?!\n)", _LONE_CR, text)
+    return [[cell.replace(_LONE_CR, "\r") for cell in row]
+            for row in csv.reader(io.StringIO(masked, newline="\n"))]
 
 
 def _column_index(ref: str) -> int:
@@ -58,33 +70,33 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def workbook_rows(content: bytes) -> list[list[str]]:
-    """Cell texts of the first worksheet, row by row (empty cells as '')."""
+def _string(item) -> str:
+    """Text of a string item, plain or in runs, without its phonetic guides."""
+    return "".join(t.text or "" for part in (item, *item.findall(f"{_NS}r")) for t in part.findall(f"{_NS}t"))
+
+
+def workbook_rows(content: bytes) -> list[tuple[int, list[str]]]:
+    """Row numbers and cell texts of the first worksheet (left-out cells as '')."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         names = set(book.namelist())
         shared = []
         if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            for si in root.iter(f"{_NS}si"):
-                shared.append("".join(t.text or "" for t in si.iter(f"{_NS}t")))
-        sheet = _first_sheet(book, names)
-        root = ElementTree.fromstring(book.read(sheet))
-        rows = []
-        for row in root.iter(f"{_NS}row"):
-            cells = {}
+            shared = [_string(si) for si in ElementTree.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{_NS}si")]
+        rows, number = [], 0
+        for row in ElementTree.fromstring(book.read(_first_sheet(book, names))).iter(f"{_NS}row"):
+            number = int(row.get("r") or number + 1)
+            cells: dict[int, str] = {}
             for c in row.iter(f"{_NS}c"):
                 kind, ref = c.get("t"), c.get("r")
-                pos = _column_index(ref) if ref else len(cells)
                 if kind == "inlineStr":
-                    value = "".join(t.text or "" for t in c.iter(f"{_NS}t"))
+                    text = c.find(f"{_NS}is")
+                    value = "" if text is None else _string(text)
                 else:
-                    v = c.find(f"{_NS}v")
-                    value = "" if v is None or v.text is None else v.text
-                    if kind == "s" and value != "":
+                    value = c.findtext(f"{_NS}v") or ""
+                    if kind == "s" and value:
                         value = shared[int(value)]
-                cells[pos] = value
-            width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i, "") for i in range(width)])
+                cells[_column_index(ref) if ref else max(cells, default=-1) + 1] = value
+            rows.append((number, [cells.get(i, "") for i in range(max(cells, default=-1) + 1)]))
         return rows
 
 
@@ -101,33 +113,39 @@ def _first_sheet(book: zipfile.ZipFile, names) -> str:
     return sorted(n for n in names if n.startswith("xl/worksheets/"))[0]
 
 
-def file_lines(file_name: str, content: bytes):
-    """(line_no, cells, encoding) rows of one report file, by its name's format."""
+def file_lines(file_name: str, content: bytes) -> list[tuple[int, list[str], str]]:
+    """(line_no, cells, encoding) of a report file's non-empty lines, by its name's format."""
     if ".xlsx" in file_name:
-        return [(i + 1, row, "xlsx") for i, row in enumerate(workbook_rows(content))]
+        return [(number, row, "xlsx") for number, row in workbook_rows(content) if row]
     if ".csv" in file_name or ".txt" in file_name:
         text, encoding = decode_bytes(content)
-        return [(i + 1, row, encoding) for i, row in enumerate(split_records(text))]
+        return [(i, row, encoding) for i, row in enumerate(split_records(text), start=1) if row]
     return []
 
 
 def decode_report_files(files: DataFrame) -> DataFrame:
-    """Binary report files ``(path, content)`` -> report lines with the charset used."""
+    """Binary report files ``(path, content)`` -> report lines with the charset used.
+
+    A file that can't be read gives one row with its ``error`` and no cells.
+    """
 
     def decode(batches):
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                name = posixpath.basename(path)
-                for line_no, cells, encoding in file_lines(name, bytes(content)):
-                    out.append((name, line_no, cells, encoding))
-            yield pd.DataFrame(out, columns=["file_name", "line_no", "cells", "encoding"])
+                name = posixpath.basename(path or "")
+                try:
+                    lines = [(name, *line, None) for line in file_lines(name, bytes(content))]
+                except _UNREADABLE as problem:
+                    lines = [(name, None, None, None, f"{type(problem).__name__}: {problem}")]
+                for i in range(0, len(lines), 10_000):
+                    part = pd.DataFrame(lines[i:i + 10_000], columns=["file_name", "line_no", "cells", "encoding", "error"])
+                    yield part.astype({"line_no": "Int32"})
 
     return files.select("path", "content").mapInPandas(decode, LINES_SCHEMA)
 
 
 def read_report_folder(spark: SparkSession, folder: str, kinds: str = "DAVHP") -> DataFrame:
-    """Report lines of the files in ``folder`` whose kind letter is in ``kinds``."""
+    """Decoded lines and errors of the files in ``folder`` whose kind letter is in ``kinds``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", f"[{kinds}]*")
              .load(folder))
     return decode_report_files(files)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Tables of a seller's report store.
 REPORT_TABLES = ("report_files", "settlement_lines", "ad_lines", "product_codes",
-                 "txn_rules", "header_map")
+                 "txn_rules", "header_map", "report_contents")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,13 +19,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class ReportStore:
-    """Lazy access to the tables of one report store folder."""
+    """Lazy access to the tables of one report store folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``given`` tables take the place of stored ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self.spark = spark
         self.folder = folder
+        self.given = given
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in REPORT_TABLES and name in self.given:
+            return self.given[name]
         if name in REPORT_TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
