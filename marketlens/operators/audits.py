@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import names
@@ -44,30 +44,30 @@ def unparseable_amounts(raw_settlements: DataFrame, raw_ads: DataFrame) -> DataF
     return unparseable_settlement_cells(raw_settlements).unionByName(unparseable_ad_cells(raw_ads))
 
 
-def _per_file(raw: DataFrame, measures, parse) -> DataFrame:
-    bad = sum((F.when(F.col(c).isNotNull() & parse(c).isNull(), 1).otherwise(0)
-               for c in measures), F.lit(0))
-    return raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"),
-                                        F.sum(bad).alias("bad_cells"))
+def _bad_count(measures, parse) -> Column:
+    return sum((F.when(F.col(c).isNotNull() & parse(c).isNull(), 1).otherwise(0)
+                for c in measures), F.lit(0)).alias("bad_cells")
 
 
-def file_status_report(report_files: DataFrame, raw_settlements: DataFrame | None,
-                       raw_ads: DataFrame | None,
+def bad_settlement_cells() -> Column:
+    """``bad_cells``: how many measure cells of a raw settlement row do not parse."""
+    return _bad_count(SETTLEMENT_MEASURES, lambda c: parse_localised_amount(F.col(c)))
+
+
+def bad_ad_cells() -> Column:
+    """``bad_cells``: how many measure cells of a raw ad row do not parse."""
+    return _bad_count(AD_MEASURE_COLUMNS, _ad_parse)
+
+
+def file_status_report(report_files: DataFrame, rows: DataFrame,
                        located_headers: DataFrame | None) -> DataFrame:
     """Per listed file: loaded, empty, no_header, unknown_format or unknown_kind.
 
-    Either fact may be left out (None) when only the other kind's files are
-    listed; their statuses then come from the file name alone.
+    ``rows`` holds ``file_name`` and ``bad_cells`` of every loaded data line.
+    ``located_headers`` may be None when no settlement files are listed.
     """
-    parts = []
-    if raw_settlements is not None:
-        parts.append(_per_file(raw_settlements, SETTLEMENT_MEASURES,
-                               lambda c: parse_localised_amount(F.col(c))))
-    if raw_ads is not None:
-        parts.append(_per_file(raw_ads, AD_MEASURE_COLUMNS, _ad_parse))
-    stats = parts[0]
-    for p in parts[1:]:
-        stats = stats.unionByName(p)
+    stats = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"),
+                                          F.sum("bad_cells").alias("bad_cells"))
     fn = F.col("file_name")
     kind = names.kind(fn)
     joined = report_files.select("file_name")
@@ -77,16 +77,16 @@ def file_status_report(report_files: DataFrame, raw_settlements: DataFrame | Non
     else:
         joined = joined.withColumn("header_line", F.lit(None).cast("int"))
     joined = joined.join(landed(stats), "file_name", "left")
-    rows = F.coalesce(F.col("data_rows"), F.lit(0))
+    loaded_rows = F.coalesce(F.col("data_rows"), F.lit(0))
     status = (F.when(~kind.isin(*ALL_KINDS), F.lit("unknown_kind"))
               .when(~names.has_known_format(fn), F.lit("unknown_format"))
               .when((kind == "P") & F.col("header_line").isNull(), F.lit("no_header"))
-              .when(rows == 0, F.lit("empty"))
+              .when(loaded_rows == 0, F.lit("empty"))
               .otherwise(F.lit("loaded")))
     loaded = status == "loaded"
     return joined.select(
         "file_name", status.alias("status"),
-        F.when(loaded, rows).otherwise(0).cast("bigint").alias("data_rows"),
+        F.when(loaded, loaded_rows).otherwise(0).cast("bigint").alias("data_rows"),
         F.when(loaded, F.coalesce("bad_cells", F.lit(0))).otherwise(0).cast("bigint")
         .alias("bad_cells"))
 

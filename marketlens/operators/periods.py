@@ -31,10 +31,14 @@ def _read(text: Column, pattern: str, places: tuple[int, ...]) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)) & at.isNotNull(), F.struct(at.alias("at"), part[6].alias("zone")))
 
 
+def _written_date() -> Column:
+    """Time and zone of ``date_time`` in whichever form it has."""
+    return F.coalesce(*[_read(F.col("date_time"), *form) for form in DATE_FORMS])
+
+
 def settlement_dates(fact: DataFrame) -> DataFrame:
     """Time as written and zone of every settlement line; null where the text has no known form."""
-    read = F.coalesce(*[_read(F.col("date_time"), *form) for form in DATE_FORMS])
-    return fact.withColumn("_read", read).select(
+    return fact.withColumn("_read", _written_date()).select(
         "file_name", "line_no", "date_time", F.col("_read.at").alias("posted_at"), F.col("_read.zone").alias("zone"))
 
 
@@ -55,6 +59,28 @@ def late_settlement_lines(fact: DataFrame, first_monday: str = FIRST_MONDAY) ->
                     "late_lines", "late_total"))
 
 
+def monthly_close(transactions: DataFrame, report_files: DataFrame, days_open: int = 10) -> DataFrame:
+    """Totals by account, month and transaction type, and what came after the month was closed.
+
+    A month closes ``days_open`` days after its end. A row is late if its file
+    landed at that moment or later; a file listed more than once landed when
+    it was first listed. Rows without a known date have a null month and,
+    like rows of files that are not listed, are never late.
+    """
+    landed = report_files.groupBy("file_name").agg(F.min("landed_at").cast("timestamp_ntz").alias("landed_at"))
+    month = F.trunc(_written_date()["at"].cast("date"), "month")
+    closed = F.date_add(F.add_months("month", 1), days_open).cast("timestamp_ntz")
+    rows = transactions.withColumn("month", month).join(landed, "file_name", "left").withColumn(
+        "late", F.coalesce(F.col("landed_at") >= closed, F.lit(False)))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,4)")
+
+    return rows.groupBy("country", "account", "month", "transaction_type").agg(
+        F.count("*").alias("row_count"), total(F.col("total")).alias("total"),
+        F.count_if("late").alias("late_rows"), total(F.when(F.col("late"), F.col("total"))).alias("late_total"))
+
+
 def missing_report_weeks(report_files: DataFrame) -> DataFrame:
     """Weeks without a report, from each series' first week to the newest week of all.
 

@@ -78,14 +78,18 @@ def unmatched_transactions(fact: DataFrame, rules: DataFrame, literal: bool = Fa
         .select(*fact.columns)
 
 
+def all_transactions(fact: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like ``classify_transactions``, with a null type for the rows no rule classifies."""
+    keyed = with_description_key(fact, rules)
+    side = _rules_side(rules)
+    return keyed.join(side, _rule_key_match(keyed, side, keyed["desc_key"]), "left") \
+        .select(*fact.columns, "transaction_type")
+
+
 def settlement_type_totals(fact: DataFrame, rules: DataFrame) -> DataFrame:
     """Row count and total by (country, account, transaction_type), null type
     for unclassified rows."""
-    cols = ["country", "account", "transaction_type", "total"]
-    classified = classify_transactions(fact, rules).select(*cols)
-    unmatched = (unmatched_transactions(fact, rules)
-                 .withColumn("transaction_type", F.lit(None).cast("string")).select(*cols))
-    return (classified.unionByName(unmatched)
+    return (all_transactions(fact, rules)
             .groupBy("country", "account", "transaction_type")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.coalesce(F.sum("total"), F.lit(0)).cast(AMOUNT).alias("total")))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import names
 from marketlens.operators.settlement import SettlementCube
-from marketlens.schemas import AD_KINDS
+from marketlens.schemas import AD_KINDS, SETTLEMENT_MEASURES
 from marketlens.sources import lines as L
 from marketlens.sources.tables import ReportStore
 
+
 def store(spark: SparkSession, folder: str) -> ReportStore:
     return ReportStore(spark, folder)
 
@@ -23,12 +24,14 @@ def ad_fact(st: ReportStore, kinds=AD_KINDS) -> DataFrame:
     return L.load_ad_reports(lines, st.header_map)
 
 
-def settlement_fact(st: ReportStore) -> DataFrame:
-    return L.load_settlements(st.settlement_lines, st.header_map)
+def settlement_fact(st: ReportStore, *columns: str) -> DataFrame:
+    """The typed settlement fact, with all report columns or only ``columns``."""
+    return L.load_settlements(st.settlement_lines, st.header_map, columns or L.SETTLEMENT_TARGETS)
 
 
 def cube(st: ReportStore, literal: bool = False) -> SettlementCube:
-    return SettlementCube(settlement_fact(st), st.txn_rules, st.product_codes, literal=literal)
+    fact = settlement_fact(st, "type", "sku", "description", *SETTLEMENT_MEASURES)
+    return SettlementCube(fact, st.txn_rules, st.product_codes, literal=literal)
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -8,22 +8,29 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import clean_model_no
 from marketlens.operators import periods, resolve
 from marketlens.operators.ads import ad_spend_by_model
-from marketlens.operators.settlement import allocate_fee_pools
+from marketlens.operators.settlement import all_transactions, allocate_fee_pools
 from marketlens.plans.common import ad_fact, cube, settlement_fact, store
 from marketlens.session import landed
 
 
 def settlement_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Timestamp and zone of every settlement line."""
-    return periods.settlement_dates(settlement_fact(store(spark, folder)))
+    return periods.settlement_dates(settlement_fact(store(spark, folder), "date_time"))
 
 
 def late_settlement_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Settlement lines dated in weeks before their file's report week."""
-    fact = settlement_fact(store(spark, folder)).select("file_name", "line_no", "date_time", "total")
+    fact = settlement_fact(store(spark, folder), "date_time", "total").select("file_name", "line_no", "date_time", "total")
     return periods.late_settlement_lines(landed(fact, "dated-lines"))
 
 
+def monthly_settlement_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Settlement totals by calendar month, and the part that arrived after the month was closed."""
+    st = store(spark, folder)
+    rows = all_transactions(settlement_fact(st, "date_time", "type", "description", "total"), st.txn_rules)
+    return periods.monthly_close(rows, st.report_files)
+
+
 def missing_report_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly reports that never arrived."""
     return periods.missing_report_weeks(store(spark, folder).report_files)
@@ -36,7 +43,7 @@ def model_profit(spark: SparkSession, folder: str) -> DataFrame:
     """
     st, keys = store(spark, folder), ["country", "account", "model_no"]
     sums = cube(st)
-    sold = landed(settlement_fact(st).filter(F.col("sku").isNotNull()).groupBy("country", "account", "sku").agg(
+    sold = landed(settlement_fact(st, "sku", "total").filter(F.col("sku").isNotNull()).groupBy("country", "account", "sku").agg(
         F.sum("total").alias("settled")), "settled-skus")
     models = resolve.resolve_settlement_skus(sold, st.product_codes).select("sku", "model_no")
     parts = [

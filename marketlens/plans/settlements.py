@@ -13,13 +13,13 @@ from marketlens.operators import reports
 from marketlens.operators import resolve
 from marketlens.operators import settlement as ops
 from marketlens.plans.common import ad_fact, cube, settlement_fact, store, write_partitioned
-from marketlens.schemas import SALES_TYPES, SUMMARY_KEYS
+from marketlens.schemas import SALES_TYPES, SETTLEMENT_MEASURES, SUMMARY_KEYS
 from marketlens.session import landed, run_folder
 
 
 def classify_transactions(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
-    classified = ops.classify_transactions(settlement_fact(st), st.txn_rules)
+    classified = ops.classify_transactions(settlement_fact(st, "type", "description", "sku"), st.txn_rules)
     return classified.select("file_name", "line_no", "country", "account", "type",
                              "description", "sku", "transaction_type")
 
@@ -32,12 +32,12 @@ def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def settlement_type_totals(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
-    return ops.settlement_type_totals(settlement_fact(st), st.txn_rules)
+    return ops.settlement_type_totals(settlement_fact(st, "type", "description", "total"), st.txn_rules)
 
 
 def resolve_settlement_skus(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
-    return resolve.resolve_settlement_skus(settlement_fact(st).select("sku"), st.product_codes)
+    return resolve.resolve_settlement_skus(settlement_fact(st, "sku").select("sku"), st.product_codes)
 
 
 def order_rollup_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,7 @@ def top_models_by_sales(spark: SparkSession, folder: str, top: int = 10) -> Data
 
 def _order_rows(st, extra=()):
     """Classified sales rows with a SKU, their order amounts and model_no."""
-    fact = settlement_fact(st)
+    fact = settlement_fact(st, "type", "order_id", "sku", "description", *SETTLEMENT_MEASURES)
     rows = ops.with_order_amounts(ops.classify_transactions(fact, st.txn_rules))
     rows = rows.filter(F.col("transaction_type").isin(*SALES_TYPES) & F.col("sku").isNotNull())
     models = resolve.resolve_settlement_skus(rows.select("sku"), st.product_codes) \
@@ -133,7 +133,8 @@ def approx_distinct_orders_by_model(spark: SparkSession, folder: str) -> DataFra
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p90, p99 of order product sales per country."""
     st = store(spark, folder)
-    rows = ops.classify_transactions(settlement_fact(st), st.txn_rules).filter(
+    rows = ops.classify_transactions(
+        settlement_fact(st, "type", "sku", "description", "product_sales"), st.txn_rules).filter(
         (F.col("transaction_type") == "Order") & F.col("sku").isNotNull()
         & F.col("product_sales").isNotNull())
     q = F.percentile_approx(F.col("product_sales").cast("double"), [0.5, 0.9, 0.99], 10000)
@@ -152,7 +153,7 @@ def account_pnl(spark: SparkSession, folder: str) -> DataFrame:
     from marketlens.plans.ads import ad_spend_by_model
     st = store(spark, folder)
     c = cube(st)
-    return reports.account_pnl(settlement_fact(st), c.order_rollup(), c.fee_pools(),
+    return reports.account_pnl(settlement_fact(st, "total"), c.order_rollup(), c.fee_pools(),
                                c.after_sales(), ad_spend_by_model(spark, folder))
 
 

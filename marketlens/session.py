@@ -52,14 +52,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return written
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep a small intermediate that several branches read (memory, then disk).
-
-    Lost blocks are recomputed from their short lineage.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def landed(df: DataFrame, job: str = "lookups") -> DataFrame:
     """Write ``df`` to the storage root and go on from the written table.
 

@@ -4,17 +4,16 @@ Input tables hold one row per line of a report file: ``(file_name, line_no,
 cells)``, the line already split into cells. Ingest stays in the JVM:
 
 1. a tiny per-file *layout* (header line and the position of every mapped
-   column) is built from the header lines alone;
-2. the data lines are joined to it (broadcast after a measured size check,
-   otherwise a shuffle join that AQE can split when one file is huge), each
-   target column is picked with ``try_element_at``;
+   column) is built from the header lines alone, which are read once;
+2. the data lines are joined to it (Spark chooses the join by its written
+   size), each target column is picked with ``try_element_at``;
 3. exact repeated lines collapse in one hash aggregate, with map-side partial
    aggregation, before any typing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import names
@@ -27,7 +26,7 @@ from marketlens.schemas import (AD_COUNT_COLUMNS, AD_FACT_COLUMNS, AD_KINDS,
                                 AD_SPEND_HEADER, BYTE_ORDER_MARK,
                                 SETTLEMENT_FACT_COLUMNS, SETTLEMENT_KIND,
                                 SETTLEMENT_MEASURES)
-from marketlens.session import landed, reuse
+from marketlens.session import landed
 
 AD_TARGETS = tuple(c for c, _ in AD_FACT_COLUMNS)
 SETTLEMENT_TARGETS = SETTLEMENT_FACT_COLUMNS
@@ -68,6 +67,18 @@ def locate_settlement_header(settlement_lines: DataFrame, header_map: DataFrame)
             .withColumn("preamble_lines", (F.col("header_line") - 1).cast("int")))
 
 
+def header_candidates(settlement_lines: DataFrame) -> DataFrame:
+    """Lines 1, 7 and 8 of the settlement files: all that can be a header.
+
+    Line 0 stands for the file itself, so that none is missing. The table is
+    small and written once; header search and header mapping both read it.
+    """
+    lines = report_lines(settlement_lines, [SETTLEMENT_KIND]).select("file_name", "line_no", "cells")
+    files = lines.select("file_name").distinct().withColumn("line_no", F.lit(0))
+    return landed(lines.filter(F.col("line_no").isin(1, 7, 8)).unionByName(files, allowMissingColumns=True),
+                  "header-lines")
+
+
 def _explode_header(header_lines: DataFrame) -> DataFrame:
     cells = header_lines.select("file_name", F.posexplode("cells").alias("pos", "cell"))
     return (cells.select(
@@ -95,22 +106,20 @@ def _ad_header_cells(ad_header_lines: DataFrame, header_map: DataFrame) -> DataF
                                     F.col("new_column_name")).alias("column_name")))
 
 
-def _settlement_header_cells(settlement_lines: DataFrame, header_map: DataFrame,
+def _settlement_header_cells(candidates: DataFrame, header_map: DataFrame,
                              located: DataFrame) -> DataFrame:
     hm = resolved_header_map(header_map)
-    cells = _explode_header(
-        report_lines(settlement_lines, [SETTLEMENT_KIND])
-        .join(landed(located), "file_name")
-        .filter(F.col("line_no") == F.col("header_line")))
+    cells = _explode_header(candidates.join(located, "file_name")
+                            .filter(F.col("line_no") == F.col("header_line")))
     return (cells.join(hm, cells.raw_header == hm.org_column_name, "left")
             .select("file_name", "position", "raw_header",
                     F.col("new_column_name").alias("column_name")))
 
 
-def _located_headers(settlement_lines: DataFrame, header_map: DataFrame) -> DataFrame:
-    return reuse(locate_settlement_header(settlement_lines, header_map)
-                 .filter(F.col("header_line").isNotNull())
-                 .select("file_name", "header_line"))
+def _located_headers(candidates: DataFrame, header_map: DataFrame) -> DataFrame:
+    return (locate_settlement_header(candidates, header_map)
+            .filter(F.col("header_line").isNotNull())
+            .select("file_name", "header_line"))
 
 
 def map_report_headers(ad_lines: DataFrame, settlement_lines: DataFrame,
@@ -123,8 +132,8 @@ def map_report_headers(ad_lines: DataFrame, settlement_lines: DataFrame,
     ad = _ad_header_cells(
         ad_lines.filter(names.of_kinds(F.col("file_name"), AD_KINDS)
                         & (F.col("line_no") == 1)), header_map)
-    st = _settlement_header_cells(settlement_lines, header_map,
-                                  _located_headers(settlement_lines, header_map))
+    candidates = header_candidates(settlement_lines)
+    st = _settlement_header_cells(candidates, header_map, _located_headers(candidates, header_map))
     return ad.unionByName(st)
 
 
@@ -168,11 +177,12 @@ def ad_header_layout(ad_lines: DataFrame, header_map: DataFrame) -> DataFrame:
     return _layout(cells, AD_TARGETS, files)
 
 
-def settlement_header_layout(settlement_lines: DataFrame, header_map: DataFrame) -> DataFrame:
-    """Per settlement file with a header, the position of each fact column."""
-    located = _located_headers(settlement_lines, header_map)
-    cells = _settlement_header_cells(settlement_lines, header_map, located)
-    return _layout(cells, SETTLEMENT_TARGETS, located)
+def settlement_header_layout(candidates: DataFrame, header_map: DataFrame,
+                             columns=SETTLEMENT_TARGETS) -> DataFrame:
+    """Per settlement file with a header, the position of each of ``columns``."""
+    located = _located_headers(candidates, header_map)
+    cells = _settlement_header_cells(candidates, header_map, located)
+    return _layout(cells, columns, located)
 
 
 def raw_ad_rows(ad_lines: DataFrame, header_map: DataFrame) -> DataFrame:
@@ -183,16 +193,22 @@ def raw_ad_rows(ad_lines: DataFrame, header_map: DataFrame) -> DataFrame:
 
 
 def raw_settlement_rows(settlement_lines: DataFrame, header_map: DataFrame,
-                        empty_as_null: bool = True) -> DataFrame:
-    """Deduplicated settlement data lines with raw cell text per fact column."""
-    layout = settlement_header_layout(settlement_lines, header_map)
+                        empty_as_null: bool = True, columns=SETTLEMENT_TARGETS,
+                        candidates: DataFrame | None = None) -> DataFrame:
+    """Deduplicated settlement data lines with raw cell text for each of ``columns``.
+
+    Pass the ``header_candidates`` if they have been read already.
+    """
+    if candidates is None:
+        candidates = header_candidates(settlement_lines)
+    layout = settlement_header_layout(candidates, header_map, columns)
     rows = _pick_cells(report_lines(settlement_lines, [SETTLEMENT_KIND]), layout,
-                       SETTLEMENT_TARGETS, empty_as_null)
+                       columns, empty_as_null)
     return _with_file_fields(rows, with_kind=False)
 
 
-def type_ad_rows(raw: DataFrame) -> DataFrame:
-    """Typed ad fact from raw ad rows."""
+def type_ad_rows(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Typed ad fact from raw ad rows; ``extra`` columns are computed from the raw text."""
     typed = []
     for c, _ in AD_FACT_COLUMNS:
         if c in AD_COUNT_COLUMNS:
@@ -202,7 +218,7 @@ def type_ad_rows(raw: DataFrame) -> DataFrame:
         else:
             typed.append(F.col(c))
     return raw.select("file_name", F.col("line_no").cast("int"), "kind", "country",
-                      "account", *typed)
+                      "account", *typed, *extra)
 
 
 def repaired_text(country, text):
@@ -211,21 +227,29 @@ def repaired_text(country, text):
     return F.when(is_jp, repair_japanese(F.when(is_jp, text))).otherwise(text)
 
 
-def type_settlement_rows(raw: DataFrame) -> DataFrame:
-    """Typed 32-column settlement fact from raw settlement rows."""
-    country = F.col("country")
+def type_settlement_rows(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Typed settlement fact from raw settlement rows; ``extra`` as for ad rows.
+
+    Only files from Japan need text repair, which runs in Python. They are
+    split off at the scan, so all other rows stay in the JVM.
+    """
+    japanese = F.col("file_name").startswith(SETTLEMENT_KIND + "JP")
+    return (_typed_settlements(raw.filter(~japanese), extra, lambda text: text)
+            .unionByName(_typed_settlements(raw.filter(japanese), extra, repair_japanese)))
+
+
+def _typed_settlements(raw: DataFrame, extra, repair) -> DataFrame:
     cols = []
-    for c in SETTLEMENT_FACT_COLUMNS:
+    for c in (c for c in SETTLEMENT_FACT_COLUMNS if c in raw.columns):
         if c in SETTLEMENT_MEASURES:
             cols.append(parse_localised_amount(F.col(c)).alias(c))
         elif c == "type":
-            cols.append(empty_to_null(repaired_text(country, F.col(c))).alias(c))
+            cols.append(empty_to_null(repair(F.col(c))).alias(c))
         elif c == "description":
-            cols.append(empty_to_null(strip_trailing_space(
-                repaired_text(country, F.col(c)))).alias(c))
+            cols.append(empty_to_null(strip_trailing_space(repair(F.col(c)))).alias(c))
         else:
             cols.append(F.col(c))
-    return raw.select("file_name", F.col("line_no").cast("int"), "country", "account", *cols)
+    return raw.select("file_name", F.col("line_no").cast("int"), "country", "account", *cols, *extra)
 
 
 def load_ad_reports(ad_lines: DataFrame, header_map: DataFrame) -> DataFrame:
@@ -233,9 +257,14 @@ def load_ad_reports(ad_lines: DataFrame, header_map: DataFrame) -> DataFrame:
     return type_ad_rows(raw_ad_rows(ad_lines, header_map))
 
 
-def load_settlements(settlement_lines: DataFrame, header_map: DataFrame) -> DataFrame:
-    """Raw settlement lines -> typed 32-column settlement fact."""
-    return type_settlement_rows(raw_settlement_rows(settlement_lines, header_map))
+def load_settlements(settlement_lines: DataFrame, header_map: DataFrame,
+                     columns=SETTLEMENT_TARGETS) -> DataFrame:
+    """Raw settlement lines -> typed settlement fact.
+
+    Jobs that need few of the 28 report columns name them, so that removing
+    repeated lines shuffles no others.
+    """
+    return type_settlement_rows(raw_settlement_rows(settlement_lines, header_map, columns=columns))
 
 
 def underscore_headers(df: DataFrame) -> DataFrame:

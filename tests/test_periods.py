@@ -33,6 +33,19 @@ def test_late_lines_by_week(spark):
                      ("PUS-A-03W-1.csv", "US", "A", 3, date(2026, 1, 12), 1, 2, 1)]
 
 
+def test_months_close_ten_days_after_their_end(spark):
+    rows = [("a", "US", "A", "31.03.2026 23:59:59 UTC", "Order", Decimal(5)), ("b", "US", "A", "Mar 1, 2026 1:00:00 AM PST", "Order", Decimal(2)),
+            ("b", "US", "A", "01.04.2026 00:00:00 UTC", "Order", None), ("b", "US", None, "n/a", None, Decimal(3)),
+            ("unlisted", "US", "A", "01.03.2020 00:00:00 UTC", "Order", Decimal(4))]
+    lines = spark.createDataFrame(rows, "file_name string, country string, account string, date_time string, "
+                                        "transaction_type string, total decimal(18,4)")
+    listed = spark.createDataFrame([("a", datetime(2026, 4, 10, 23, 59, 59)), ("b", datetime(2026, 4, 11)),
+                                    ("b", datetime(2026, 4, 12))], "file_name string, landed_at timestamp")
+    found = {tuple(r) for r in periods.monthly_close(lines, listed).collect()}
+    assert found == {("US", "A", date(2026, 3, 1), "Order", 2, 7, 1, 2), ("US", "A", date(2026, 4, 1), "Order", 1, 0, 0, 0),
+                     ("US", None, None, None, 1, 3, 0, 0), ("US", "A", date(2020, 3, 1), "Order", 1, 4, 0, 0)}
+
+
 def test_missing_weeks_up_to_the_newest(spark):
     names = ["PUS-A-02W-1.csv", "PUS-A-02W-2.txt", "PUS-A-05W-1.csv", "ADE-B-06W-1.xlsx", "AUS-A-01W-1.pdf", "pUS-A-01W-1.csv",
              "VUS.csv", "HUS-C-54W-1.csv"]
