@@ -1,10 +1,12 @@
 """Main text of web pages, without the parts that a site repeats.
 
 Every element subtree outside the declared article is hashed. Spark counts on
-how many pages of a host each subtree stands; those on many pages belong to
-the site's template and are deleted. Elements whose name, role or class marks
-them as navigation, adverts, forms or comments go as well, since small hosts
-repeat too little to tell. What is left is decoded block by block.
+how many pages of a host each subtree stands; those on a good share of them
+belong to the site's template and are deleted. Pages with the same text count
+as one, so a page stored many times keeps its text. Elements whose name, role
+or class marks them as navigation, adverts, forms or comments go as well,
+since small hosts repeat too little to tell. What is left is decoded block by
+block.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import read_table, slices, stored
 
-TEMPLATE_PAGES = 5  # a subtree on so many pages of a host belongs to its template
+# A subtree on so many pages of a host, and on this share of them, belongs to its template.
+TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.2
 SHARED_SUBTREES = 1_000_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
@@ -157,24 +161,23 @@ def main_text(blocks: list[tuple[str, Element]], template: set[int]) -> str:
     return "\n\n".join(declared or [words for words, _ in left])
 
 
-def _subtrees(enough: int | None):
-    """Each page's subtrees, named together with their site.
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's subtrees, named together with their site, and a hash of its text.
 
-    Once ``enough`` pages of a part have shown a subtree, further ones can't
-    change whether it reaches that number, so they are left out.
+    The site's own name stands for the page as a whole.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "html"):
-            shown: dict[int, set[int]] = {}
-            for key, site, html in zip(*(part.column(c).to_pylist() for c in ("key", "site", "html")), strict=True):
-                for digest in outer_subtrees(read_page(html or "")):
-                    on = shown.setdefault(digest ^ site, set())
-                    if enough is None or len(on) < enough:
-                        on.add(key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([d for d, on in shown.items() for _ in on], pa.int64()),
-                 pa.array([key for on in shown.values() for key in on], pa.int64())], names=["subtree", "key"])
-    return read
+    for part in slices(batches, "html"):
+        sites, subtrees, keys, texts = [], [], [], []
+        for key, site, html in zip(*(part.column(c).to_pylist() for c in ("key", "site", "html")), strict=True):
+            blocks = read_page(html or "")
+            text = main_text(blocks, set()).encode("utf-8", "surrogatepass")
+            found = [site, *(d ^ site for d in outer_subtrees(blocks))]
+            subtrees += found
+            sites += [site] * len(found)
+            keys += [key] * len(found)
+            texts += [int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)] * len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sites, subtrees, keys, texts)],
+                                         names=["site", "subtree", "key", "same_text"])
 
 
 def _extract(shared):
@@ -195,12 +198,14 @@ def _extract(shared):
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      template_pages: int = TEMPLATE_PAGES, shared_subtrees: int = SHARED_SUBTREES) -> DataFrame:
+                      template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE,
+                      shared_subtrees: int = SHARED_SUBTREES) -> DataFrame:
     """``id``, ``url`` and ``text`` of every row of ``pages``.
 
     Null html and pages without text give an empty text. Pages whose url is
-    null or names no host count as one host. Pages alike in id, url and html
-    count once towards a template. Other columns are not read.
+    null or names no host count as one host. Pages of a host with the
+    same text count once, both towards a template and among the host's pages.
+    Other columns are not read.
 
     Up to ``shared_subtrees`` template subtrees (8 bytes each) are sent to all
     executors. If there are more, every page is joined with its own instead.
@@ -209,16 +214,19 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         F.xxhash64(host).alias("site"), F.xxhash64(id_col, url_col, html_col).alias("key"))
     read = rows.select("key", "site", "html")
-    template = stored(read.mapInArrow(_subtrees(template_pages), "subtree bigint, key bigint").distinct()
-                      .groupBy("subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= template_pages)
-                      .select("subtree"), "site-templates")
+    found = read.mapInArrow(_subtrees, "site bigint, subtree bigint, key bigint, same_text bigint")
+    counts = stored(found.select("site", "subtree", "same_text").distinct().groupBy("site", "subtree")
+                    .agg(F.count("*").alias("n")).filter(F.col("n") >= template_pages), "site-subtrees")
+    hosts = counts.filter("subtree = site").select("site", F.col("n").alias("pages"))
+    template = stored(counts.filter("subtree != site").join(hosts, "site")
+                      .filter(F.col("n") >= template_share * F.col("pages")).select("subtree").distinct(), "site-templates")
     known = template.limit(shared_subtrees + 1).toArrow().column(0).to_numpy()
     shared = None
     if len(known) <= shared_subtrees:
         shared = pages.sparkSession.sparkContext.broadcast(np.sort(known))
         rows = rows.withColumn("template", F.lit(None).cast("array<bigint>"))
     else:
-        own = stored(read.mapInArrow(_subtrees(None), "subtree bigint, key bigint").join(template, "subtree", "left_semi")
+        own = stored(found.select("subtree", "key").join(template, "subtree", "left_semi")
                      .groupBy("key").agg(F.collect_set("subtree").alias("template")), "page-templates")
         rows = rows.join(own, "key", "left")
     id_type = rows.schema["id"].dataType.simpleString()
