@@ -1,12 +1,12 @@
 """Main text of web pages, without the parts that a site repeats.
 
-Every element subtree outside the declared article is hashed. Spark counts on
+Every element subtree with text is hashed, also inside declared articles. Spark counts on
 how many pages of a host each subtree stands; those on a good share of them
 belong to the site's template and are deleted. Pages with the same text count
 as one, so a page stored many times keeps its text. Elements whose name, role
 or class marks them as navigation, adverts, forms or comments go as well,
-since small hosts repeat too little to tell. What is left is decoded block by
-block.
+since small hosts repeat too little to tell. Of what is left, the declared
+article is the text, unless more stands outside: then it was only a teaser.
 """
 
 from __future__ import annotations
@@ -64,22 +64,24 @@ class Element:
 
 
 def read_page(html: str) -> list[tuple[str, Element]]:
-    """The text blocks of a page in order, each with the element that holds its start."""
+    """The text blocks of a page in order, each with the innermost element around all of it."""
     top = Element("", None, False, False)
-    at, open_, blocks, text, holder, closed = 0, top, [], [], top, []
+    at, open_, blocks, text, holder = 0, top, [], [], None
 
     def end_block() -> None:
-        nonlocal text
+        nonlocal text, holder
         words = " ".join(entities.unescape("".join(text)).split())
         if words:
             blocks.append((words, holder))
-        text = []
+        text, holder = [], None
 
     def add(piece: str) -> None:
         nonlocal holder
         if piece:
-            if not text:
-                holder = open_
+            if not piece.isspace():
+                holder = holder or open_
+                while holder.digest:  # closed before this piece
+                    holder = holder.parent
             text.append(piece)
             open_.parts.append(piece)
 
@@ -107,7 +109,7 @@ def read_page(html: str) -> list[tuple[str, Element]]:
             while element.parent and element.name != name:
                 element = element.parent
             if element.parent:
-                if element.dropped != element.parent.dropped:
+                if (open_.dropped, open_.article) != (element.parent.dropped, element.parent.article):
                     end_block()
                 close(element)
             continue
@@ -124,7 +126,7 @@ def read_page(html: str) -> list[tuple[str, Element]]:
         article = open_.article or name in _ARTICLE or marks.get("role") == "main" or marks.get("itemprop") == "articlebody"
         dropped = (open_.dropped or name in _DROPPED or "hidden" in marks or bool(words & _EVERYWHERE and name != "body")
                    or not article and (name == "header" or bool(words & _OUTSIDE and name != "body")))
-        if dropped != open_.dropped:
+        if (dropped, article) != (open_.dropped, open_.article):
             end_block()
         open_ = Element(name, open_, dropped, article)
         if name in _RAW:
@@ -147,18 +149,18 @@ def _chain(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def outer_subtrees(blocks: list[tuple[str, Element]]) -> set[int]:
-    """Digests of all subtrees with text that are neither inside nor around a declared article."""
-    around = {id(e) for _, holder in blocks if holder.article for e in _chain(holder)}
-    return {e.digest for _, holder in blocks if not holder.article for e in _chain(holder) if id(e) not in around}
+def subtrees(blocks: list[tuple[str, Element]]) -> set[int]:
+    """Digests of all subtrees around text that no mark removes."""
+    return {e.digest for _, holder in blocks if not holder.dropped for e in _chain(holder)}
 
 
 def main_text(blocks: list[tuple[str, Element]], template: set[int]) -> str:
     """The blocks left after removing ``template`` subtrees and marked elements."""
-    left = [(words, holder) for words, holder in blocks if not holder.dropped
-            and (holder.article or not any(e.digest in template for e in _chain(holder)))]
-    declared = [words for words, holder in left if holder.article]
-    return "\n\n".join(declared or [words for words, _ in left])
+    left = [(words, holder.article) for words, holder in blocks if not holder.dropped
+            and not (template and any(e.digest in template for e in _chain(holder)))]
+    declared = [words for words, article in left if article]
+    inside, all_ = sum(map(len, declared)), sum(len(words) for words, _ in left)
+    return "\n\n".join(declared if 2 * inside >= all_ else [words for words, _ in left])
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,16 +169,16 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The site's own name stands for the page as a whole.
     """
     for part in slices(batches, "html"):
-        sites, subtrees, keys, texts = [], [], [], []
+        sites, names, keys, texts = [], [], [], []
         for key, site, html in zip(*(part.column(c).to_pylist() for c in ("key", "site", "html")), strict=True):
             blocks = read_page(html or "")
             text = main_text(blocks, set()).encode("utf-8", "surrogatepass")
-            found = [site, *(d ^ site for d in outer_subtrees(blocks))]
-            subtrees += found
+            found = [site, *(d ^ site for d in subtrees(blocks))]
+            names += found
             sites += [site] * len(found)
             keys += [key] * len(found)
             texts += [int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sites, subtrees, keys, texts)],
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sites, names, keys, texts)],
                                          names=["site", "subtree", "key", "same_text"])
 
 
@@ -188,7 +190,7 @@ def _extract(shared):
             for site, html, own in zip(*(part.column(c).to_pylist() for c in ("site", "html", "template")), strict=True):
                 blocks = read_page(html or "")
                 if shared is not None:
-                    named = np.array([d ^ site for d in outer_subtrees(blocks)], dtype=np.int64)
+                    named = np.array([d ^ site for d in subtrees(blocks)], dtype=np.int64)
                     at = np.searchsorted(shared.value, named)
                     own = named[at < np.searchsorted(shared.value, named, side="right")].tolist()
                 texts.append(main_text(blocks, {d ^ site for d in own or ()}))
