@@ -31,7 +31,7 @@ SHARED_SUBTREES = 1_000_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
-_MARKS = re.compile(r"""\b(class|id|role|itemprop|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title noscript iframe xmp".split())
 _INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt
@@ -42,18 +42,24 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _SCOPE = set("ul ol dl table body article section div main td th".split())
 _DROPPED = set("""head nav footer aside form menu dialog template button select object svg canvas audio video
                   script style textarea title noscript iframe xmp""".split())
-_ARTICLE = set("article main articlebody".split())
 # Words in class, id or role that mark an element as no part of the text.
 _EVERYWHERE = set("""ad ads advert adverts advertisement advertising banner promo promotion sponsor sponsored
                      comment comments disqus share sharing social related recommended newsletter subscribe signup
                      cookie cookies consent notice notices popup modal nav navigation menu breadcrumb breadcrumbs
                      pagination sidebar complementary search""".split())
 _OUTSIDE = set("header masthead footer banner contentinfo widget toolbar topbar alert".split())
+# Class names that begin so tell what an element has or is about, not what it is.
+_ABOUT = set("has with no category tag".split())
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An open or closed element; ``digest`` names its subtree's tags and text."""
+    """An open or closed element; ``digest`` names its subtree's tags and text.
+
+    ``removed`` tells whether its own tag or attributes remove it, and
+    ``named`` whether only a word in its class or id does. ``declares`` is 0,
+    or higher the more surely the element is the page's article.
+    """
 
     name: str
     parent: Element | None
@@ -61,12 +67,15 @@ class Element:
     article: bool
     parts: list[str] = field(default_factory=list)
     digest: int = 0
+    removed: bool = False
+    named: bool = False
+    declares: int = 0
 
 
 def read_page(html: str) -> list[tuple[str, Element]]:
     """The text blocks of a page in order, each with the innermost element around all of it."""
     top = Element("", None, False, False)
-    at, open_, blocks, text, holder = 0, top, [], [], None
+    at, open_, blocks, text, holder, doubtful = 0, top, [], [], None, False
 
     def end_block() -> None:
         nonlocal text, holder
@@ -121,14 +130,22 @@ def read_page(html: str) -> list[tuple[str, Element]]:
             element = element.parent
         if element.parent and element.name in ends:
             close(element)
-        marks = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in _MARKS.finditer(found[3] or found[6] or "")}
-        words = set(re.split(r"[^a-z]+", " ".join(marks.get(x, "") for x in ("class", "id", "role"))))
-        article = open_.article or name in _ARTICLE or marks.get("role") == "main" or marks.get("itemprop") == "articlebody"
-        dropped = (open_.dropped or name in _DROPPED or "hidden" in marks or bool(words & _EVERYWHERE and name != "body")
-                   or not article and (name == "header" or bool(words & _OUTSIDE and name != "body")))
+        marks = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in _ATTRIBUTE.finditer(found[3] or found[6] or "")}
+        role = set(marks.get("role", "").split())
+        declares = (3 if marks.get("itemprop") == "articlebody" else 2 if name == "article"
+                    else int(name == "main" or "main" in role))
+        article = open_.article or declares > 0
+        unwanted = _EVERYWHERE if article else _EVERYWHERE | _OUTSIDE
+        page = name in ("html", "body")
+        removed = name in _DROPPED or "hidden" in marks or not page and bool(role & unwanted) or (
+            name == "header" and not article)
+        named = not page and any(words[0] not in _ABOUT and not unwanted.isdisjoint(words) for words in (
+            re.split(r"[^a-z]+", x) for x in f"{marks.get('class', '')} {marks.get('id', '')}".split()))
+        dropped = open_.dropped or removed or named
+        doubtful |= dropped and declares > 0
         if (dropped, article) != (open_.dropped, open_.article):
             end_block()
-        open_ = Element(name, open_, dropped, article)
+        open_ = Element(name, open_, dropped, article, removed=removed, named=named, declares=declares)
         if name in _RAW:
             stop = re.compile(rf"</{re.escape(name)}\b", re.I).search(html, at)
             stop = stop.start() if stop else len(html)
@@ -140,9 +157,29 @@ def read_page(html: str) -> list[tuple[str, Element]]:
         while open_.parent.parent:
             close(open_)
         close(open_)
+    if doubtful:
+        _restore_article(blocks)
     return blocks
 
 
+def _restore_article(blocks: list[tuple[str, Element]]) -> None:
+    """Let no word in a class or id remove the article, or what it stands in.
+
+    Of several declared articles, the longest is the page's own.
+    """
+    sizes: dict[Element, int] = {}
+    for words, holder in blocks:
+        around = list(_chain(holder))
+        if not any(e.removed for e in around):
+            for element in around:
+                if element.declares:
+                    sizes[element] = sizes.get(element, 0) + len(words)
+    if sizes:
+        kept = set(_chain(max(sizes, key=lambda e: (e.declares, sizes[e]))))
+        for holder in {holder for _, holder in blocks}:
+            holder.dropped = any(e.removed or e.named and e not in kept for e in _chain(holder))
+
+
 def _chain(element: Element | None) -> Iterator[Element]:
     while element and element.parent:
         yield element
