@@ -31,13 +31,11 @@ _BITS = [np.uint64(16 * n) for n in range(ORDER + 1)]
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """Bounds of the model; counting itself covers every labelled text.
+    """How texts are rejected; the model has every 4-gram of every labelled text.
 
-    ``max_grams`` caps the 4-grams kept in the model, rarest dropped first.
     ``calibration_rows`` is how many labelled texts set the rejection limits.
     """
 
-    max_grams: int = 1_000_000
     calibration_rows: int = 2_000
     rejection_deviations: float = 8.0
 
@@ -159,8 +157,7 @@ def train(labelled: DataFrame, settings: LanguageSettings | None = None) -> Lang
     settings = settings or LanguageSettings()
     labelled = labelled.select("lang", "text").dropna()
     counts = (labelled.mapInArrow(_count, "lang string, gram bigint, count bigint")
-              .groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-              .orderBy(F.desc("count"), "lang", "gram").limit(settings.max_grams)).toArrow()
+              .groupBy("lang", "gram").agg(F.sum("count").alias("count"))).toArrow()
     lang, gram, count = (counts.column(i).to_numpy() for i in range(3))
     gram, found = gram.view(np.uint64), {}
     for name in np.unique(lang.astype(str)):

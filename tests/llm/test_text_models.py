@@ -46,6 +46,13 @@ def test_no_labelled_text_means_no_language(spark):
     assert [r["lang_pred"] for r in language.identify(docs, empty).collect()] == ["und"]
 
 
+def test_a_rare_language_stays_beside_one_with_many_characters(spark):
+    chars = np.random.default_rng(3).integers(0x4E00, 0x9FA0, (110, 10_000))
+    rows = [("zz", "".join(map(chr, line))) for line in chars] * 2 + [("yy", "kra öst ungkra östung")]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.langs == ["yy", "zz"] and len(model.grams[4]) > 1_000_000
+
+
 def segments_by_recursion(scores, shift=0):
     """Take the best segment (the shortest of equals), then search on both sides."""
     best = max(((sum(scores[a:b]), a - b, -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)),
