@@ -33,11 +33,12 @@ _BITS = [np.uint64(16 * n) for n in range(ORDER + 1)]
 class LanguageSettings:
     """How texts are rejected; the model has every 4-gram of every labelled text.
 
-    ``calibration_rows`` is how many labelled texts set the rejection limits.
+    The spreads of a language count like those of its own texts and of
+    ``pooled_texts`` texts of all languages together.
     """
 
-    calibration_rows: int = 2_000
     rejection_deviations: float = 8.0
+    pooled_texts: int = 20
 
 
 def packed_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,26 +168,36 @@ def train(labelled: DataFrame, settings: LanguageSettings | None = None) -> Lang
     if not found:
         return LanguageModel([], [], [], [], [], 0.0)
     model = kneser_ney(found)
-    _calibrate(model, labelled, settings)
+    # Texts not learnt from have new 4-grams, the more so the fewer times the known ones were seen.
+    fresh = np.array([len(found[lang][0]) / found[lang][1].sum() for lang in model.langs])
+    _calibrate(model, labelled, settings, fresh * np.log(1 << 16) / 2)
     return model
 
 
-def _calibrate(model: LanguageModel, labelled: DataFrame, settings: LanguageSettings) -> None:
-    """Learn how far labelled texts stray from their language's usual cross-entropy."""
-    # The texts with the least hashes; the filter leaves few of the others to sort.
-    share = min(1.0, 4 * settings.calibration_rows / max(labelled.count(), 1))
-    order = F.xxhash64("text")
-    sample = (labelled.filter(order <= min(int((share - 0.5) * 2.0**64), 2**63 - 1)).orderBy(order)
-              .limit(settings.calibration_rows)
-              .repartition(8).withColumn("chars", F.char_length("text")))
-    rows = identify(sample, model, keep=["lang", "chars"]).filter("lang = lang_pred").collect()
+def _calibrate(model: LanguageModel, labelled: DataFrame, settings: LanguageSettings, extra: np.ndarray) -> None:
+    """Learn how far labelled texts stray from their language's usual cross-entropy.
+
+    ``extra`` is how much higher each language's cross-entropy can be on other texts.
+    """
+    scored = identify(labelled.withColumn("chars", F.char_length("text")), model, keep=["lang", "chars"])
+    h, chars = F.col("cross_entropy"), F.col("chars").cast("double")
+    sums = {"h": h, "hh": h * h, "r": F.sqrt(chars), "hr": h * F.sqrt(chars), "c": chars, "hc": h * chars, "hhc": h * h * chars}
+    rows = scored.filter("lang = lang_pred").groupBy("lang").agg(
+        F.count("*").alias("n"), F.percentile_approx(h, 0.5, 10_000).alias("m"),
+        *[F.avg(x).alias(name) for name, x in sums.items()]).collect()
     model.limits = np.tile([float(np.log(1 << 16)), 1.0, 1.0], (len(model.langs), 1))
-    for i, lang in enumerate(model.langs):
-        mine = np.array([(r["cross_entropy"], r["chars"]) for r in rows if r["lang"] == lang])
-        if len(mine):
-            middle = np.median(mine[:, 0])
-            off = mine[:, 0] - middle
-            model.limits[i] = middle, off.std() + 0.05, (off * np.sqrt(mine[:, 1])).std() + 0.5
+    if not rows:
+        return
+    n, m = np.array([r["n"] for r in rows]), np.array([r["m"] for r in rows])
+    x = {name: np.array([r[name] for r in rows]) for name in sums}
+    at = [model.langs.index(r["lang"]) for r in rows]
+    model.limits[at, 0] = m + extra[at]
+    between = x["hh"] - x["h"]**2
+    each = x["hhc"] - 2 * m * x["hc"] + m**2 * x["c"] - (x["hr"] - m * x["r"])**2
+    for i, (own, least) in enumerate(((between, 0.05), (each, 0.5)), 1):
+        own = np.maximum(own, 0)
+        pooled = (n * own + settings.pooled_texts * np.average(own, weights=n)) / (n + settings.pooled_texts)
+        model.limits[at, i] = np.sqrt(pooled * (1 + 1 / n)) + least
 
 
 def _predictor(shared, settings: LanguageSettings):

@@ -53,6 +53,17 @@ def test_a_rare_language_stays_beside_one_with_many_characters(spark):
     assert model.langs == ["yy", "zz"] and len(model.grams[4]) > 1_000_000
 
 
+def test_texts_of_a_rare_language_are_accepted(spark):
+    rng = random.Random(5)
+    rare = [a + b for a in ("kr", "st", "pf", "gl", "w", "z") for b in ("a", "ö", "u", "ei", "ung", "ach")]
+    rows = [("xx", sentence(rng, ["ba", "lo", "mi"], 30)) for _ in range(300)] + [("yy", sentence(rng, rare, 40))]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    docs = spark.createDataFrame([(sentence(rng, rare, 150),) for _ in range(20)] + [("これは" * 50,)], "text string")
+    found = language.identify(docs, model, keep=["text"]).collect()
+    assert [(r["lang_pred"], r["accepted"]) for r in found[:20]] == [("yy", True)] * 20
+    assert not found[20]["accepted"]
+
+
 def segments_by_recursion(scores, shift=0):
     """Take the best segment (the shortest of equals), then search on both sides."""
     best = max(((sum(scores[a:b]), a - b, -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)),
