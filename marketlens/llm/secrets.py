@@ -3,6 +3,7 @@
 A tokenizer's vocabulary covers what people write, so a random string needs
 many tokens for its length. Long strings of letters and digits with few
 characters per token are reported, unless they are digests or identifiers.
+Strings without a digit are more often words, so they need still fewer.
 """
 
 from __future__ import annotations
@@ -34,9 +35,13 @@ _KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0
 
 @dataclass(frozen=True)
 class SecretSettings:
-    """A string is random if it has fewer ``chars_per_token`` than words and names do."""
+    """A string is random if it has fewer ``chars_per_token`` than words and names do.
+
+    ``letters_per_token`` is the limit for strings without a digit.
+    """
 
     chars_per_token: float = 2.0
+    letters_per_token: float = 1.6
 
 
 def known_forms(text: str) -> list[tuple[int, int, str]]:
@@ -49,15 +54,18 @@ def known_forms(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
-def random_strings(text: str, encoding, known: list[tuple[int, int, str]], limit: float) -> list[tuple[int, int, str]]:
+def random_strings(text: str, encoding, known: list[tuple[int, int, str]],
+                   settings: SecretSettings) -> list[tuple[int, int, str]]:
     """Spans of strings with few characters per token that no known form covers."""
-    if not any(len(word) > 15 and not word.isalpha() for word in text.split()):
+    if not any(len(word) > 15 for word in text.split()):
         return []
     found = []
     for m in _STRING.finditer(text):
         value = m[0].strip("=-_/+")
-        mixed = re.search(r"[0-9]", value) and re.search(r"[A-Za-z]", value)
-        if not mixed or len(value) < 16 or _KNOWN.fullmatch(value) or any(
+        limit = settings.chars_per_token
+        if not re.search(r"[0-9]", value):
+            value, limit = re.sub(r"[^A-Za-z]", "", value), settings.letters_per_token
+        if len(value) < 16 or not re.search(r"[A-Za-z]", value) or _KNOWN.fullmatch(value) or any(
                 a < m.end() and m.start() < b for a, b, _ in known):
             continue
         if len(value) < limit * len(encoding().encode_ordinary(value)):
@@ -87,7 +95,7 @@ def _scanner(vocabulary, settings: SecretSettings):
                 spans = known_forms(text or "")
                 base.append(_joined(spans))
                 counts.append([sum(s[2] == kind for s in spans) for kind in KINDS[:3]])
-                more = random_strings(text or "", encoding, spans, settings.chars_per_token)
+                more = random_strings(text or "", encoding, spans, settings)
                 every.append(_joined(spans + more) if more else base[-1])
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), *(pa.array([c[i] for c in counts], pa.int64()) for i in range(3)),
