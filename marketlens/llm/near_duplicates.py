@@ -137,7 +137,7 @@ def _candidate_pairs(table: pa.Table, settings: JaccardSettings) -> tuple[np.nda
         if len(same) > 1:
             met[np.ix_(same, same)] = True
     here = ~met[i, j]
-    if side.min() != side.max():
+    if table.column("low")[0].as_py() != table.column("high")[0].as_py():  # rows of one side meet in its own block
         here &= side[i] != side[j]
     i, j = i[here], j[here]
     signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()),

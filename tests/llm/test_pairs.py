@@ -61,6 +61,13 @@ def test_jaccard_join_of_rows_without_ids_and_of_nothing(spark):
     assert jaccard_join(docs.limit(0)).count() == 0
 
 
+def test_links_of_long_texts_count_once(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(200)) for i in range(12)]
+    rows = [(2 * i + more, text + " more" * more) for i, text in enumerate(texts) for more in (0, 1)]
+    found = jaccard_join(spark.createDataFrame(rows, "doc_id int, text string"), settings=JaccardSettings(block_bytes=1000))
+    assert {r["id"]: r["n_links"] for r in found.collect()} == dict.fromkeys(range(24), 1)
+
+
 def test_pruning_keeps_likely_pairs():
     settings = JaccardSettings()
     assert least_matches(settings, 25) < 0.8 * 25 - 5
