@@ -17,7 +17,7 @@ from marketlens.llm.common import read_table, stored
 _KEY = "_text_key"
 
 
-def _drop(docs: DataFrame, rejected: DataFrame, *named_by: str) -> DataFrame:
+def _drop(docs: DataFrame, rejected: DataFrame, *named_by: str | Column) -> DataFrame:
     """``docs`` without the rows whose hash over ``named_by`` is a ``key`` of ``rejected``."""
     keys = rejected.select(F.col("key").alias(_KEY)).distinct()
     return docs.withColumn(_KEY, F.xxhash64(*named_by)).join(keys, _KEY, "left_anti").drop(_KEY)
@@ -35,7 +35,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of copies and near copies."""
-    return _drop(docs, near_duplicates.jaccard_join(docs).filter("NOT keep"), "doc_id", "text")
+    text = F.coalesce("text", F.lit(""))  # null text counts as empty there
+    return _drop(docs, near_duplicates.jaccard_join(docs).filter("NOT keep"), "doc_id", text)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_similar
 from marketlens.llm.common import WORD_PATTERN
 from marketlens.llm.decontamination import shared_windows
 from marketlens.llm.exact_duplicates import copy_groups, mark_copies
@@ -68,6 +69,11 @@ def test_links_of_long_texts_count_once(spark):
     assert {r["id"]: r["n_links"] for r in found.collect()} == dict.fromkeys(range(24), 1)
 
 
+def test_one_of_several_null_texts_is_kept(spark):
+    docs = spark.createDataFrame([(1, None), (2, None), (3, ""), (4, "some text")], "doc_id int, text string")
+    assert [r["doc_id"] for r in keep_one_of_similar(spark, docs, "").orderBy("doc_id").collect()] == [1, 4]
+
+
 def test_pruning_keeps_likely_pairs():
     settings = JaccardSettings()
     assert least_matches(settings, 25) < 0.8 * 25 - 5
