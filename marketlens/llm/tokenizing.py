@@ -70,7 +70,7 @@ class PieceTable:
         self._reset()
 
     def _reset(self) -> None:
-        self._numbers, self._held, self._used = _Numbers(), 0, 0
+        self._numbers, self._held, self.used = _Numbers(), 0, 0
         self._values: dict[str, np.ndarray] = {}
         self._starts: dict[str, np.ndarray] = {}
         self._sizes: dict[str, int] = {}
@@ -96,9 +96,9 @@ class PieceTable:
             self._values[name] = _room(self._values.get(name), size, values)
             ends = size + np.cumsum(lengths, dtype=np.int64)
             old = self._starts.get(name, np.zeros(1, dtype=np.int64))
-            self._starts[name] = _room(old, self._used + 1, ends)
+            self._starts[name] = _room(old, self.used + 1, ends)
             self._sizes[name] = size + len(values)
-        self._used += len(fresh)
+        self.used += len(fresh)
 
     def lengths(self, name: str, numbers: np.ndarray) -> np.ndarray:
         """How many values each piece has."""
