@@ -117,7 +117,8 @@ class Aligner:
         self._first_sizes = np.array([len(b) for b in self._first_bytes])
         self._second_sizes = np.array([len(b) for b in self._second_bytes])
         self.table = PieceTable(self._work)
-        self.digests, self.groups = digests, []
+        self.digests = digests
+        self.groups: list[str] = []
 
     def _work(self, texts: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For every piece: numbers of tokens, groups and links, distinct pairs, and the groups as text."""
@@ -156,8 +157,8 @@ class Aligner:
             names, ends = list(map(str, ids.tolist())), np.cumsum(np.bincount(group)).tolist()
             sides.append([",".join(names[i:j]) for i, j in zip([0, *ends], ends, strict=False)])
         every, ends = [f"{x}|{y}" for x, y in zip(*sides, strict=True)], np.cumsum(n_groups).tolist()
-        kept = self.groups if self.table.used else []
-        self.groups = kept + [";".join(every[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
+        del self.groups[self.table.used:]  # of pieces that the table forgot
+        self.groups += [";".join(every[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
 
     def read(self, texts: list[str | None]) -> Aligned:
         """Align whole texts; null, empty and unfaithfully encoded ones have no tokens."""

@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -21,7 +21,7 @@ import numpy as np
 _SPACES = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f" ?(?:[^ ]*+(?<=[ {_SPACES}]) )*+[^ ]*+")
 _LETTERS = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
-_MOST_HELD = 1 << 25  # characters of pieces after which a table starts anew
+_MOST_PIECES, _MOST_TEXT = 1 << 19, 1 << 24  # pieces and characters that a table keeps between parts
 
 
 def vocabulary_path(name: str, path: str | None = None) -> str:
@@ -49,7 +49,8 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class _Numbers(dict):
     """Numbers keys in the order in which they are first asked for."""
 
-    def __init__(self) -> None:
+    def __init__(self, known: Iterable[tuple[str, int]] = ()) -> None:
+        super().__init__(known)
         self.fresh: list[str] = []
 
     def __missing__(self, key: str) -> int:
@@ -62,23 +63,28 @@ class PieceTable:
     """Arrays of values for text pieces, worked out once for each distinct piece.
 
     ``work`` takes a list of pieces and returns, for each named column, the
-    values of all pieces in a row and the number of values of each piece.
+    values of all pieces in a row and the number of values of each piece. A full
+    table forgets the pieces it met last; common ones come early.
     """
 
     def __init__(self, work: Callable[[list[str]], dict[str, tuple[np.ndarray, np.ndarray]]]) -> None:
         self._work = work
-        self._reset()
-
-    def _reset(self) -> None:
         self._numbers, self._held, self.used = _Numbers(), 0, 0
         self._values: dict[str, np.ndarray] = {}
         self._starts: dict[str, np.ndarray] = {}
         self._sizes: dict[str, int] = {}
 
+    def _forget(self) -> None:
+        """Keep the older half, or nothing if few pieces hold much text."""
+        self.used = self.used // 2 if self._held < _MOST_TEXT else 0
+        self._numbers = _Numbers(islice(self._numbers.items(), self.used))
+        self._held = sum(map(len, self._numbers))
+        self._sizes = {name: int(starts[self.used]) for name, starts in self._starts.items()}
+
     def read(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of every piece of ``texts``, and where each text's pieces begin."""
-        if self._held > _MOST_HELD:
-            self._reset()
+        if self.used > _MOST_PIECES or self._held > _MOST_TEXT:
+            self._forget()
         numbers, counts = [], [0]
         for text in texts:
             found = pieces(text)

@@ -9,6 +9,7 @@ from pyarrow import fs
 from tokenizers import Tokenizer
 
 from marketlens.llm import token_files as T
+from marketlens.llm import tokenizing
 from marketlens.llm.tokenizing import pieces
 
 TEXTS = ["", None, " ", "  two  spaces ", "line\n\n  next\tword \n", "don't we'll 'tis", "naïve café, ½ ﬁ", "a\xa0 b　 c",
@@ -59,6 +60,17 @@ def test_pieces_join_to_the_text():
         assert "".join(pieces(text or "")) == (text or "")
 
 
+def test_a_full_table_forgets_and_stays_right(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MOST_PIECES", 50)
+    monkeypatch.setattr(tokenizing, "_MOST_TEXT", 900)
+    code = lambda texts: (np.array([ord(c) for t in texts for c in t], dtype=np.int64), np.array([len(t) for t in texts], dtype=np.int64))
+    table, rng = tokenizing.PieceTable(lambda texts: {"codes": code(texts)}), np.random.default_rng(5)
+    for size in (2, 2, 2, 2, 40, 2, 2, 2):
+        texts = [" ".join(chr(97 + c) * size for c in rng.integers(0, 26 * size, 40)) for _ in range(3)]
+        numbers, rows = table.read(texts)
+        assert table.values("codes", numbers).tolist() == [ord(c) for t in texts for c in t] and rows[-1] == len(numbers)
+
+
 def test_job_over_a_corpus_folder(spark, tokenizer, tmp_path):
     rows = [(i, t) for i, t in enumerate(TEXTS[::-1])]
     for name, part in (("some", rows), ("none", [])):
