@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +114,8 @@ class Aligner:
         self._second_bytes = [
             bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace("▁", " ").encode()
             for i in range(sp.vocab_size())]
+        self.width = len(self._second_bytes)  # a pair is the first id times this, plus the second id
+        self._names = list(map(str, range(max(len(self._first_bytes), self.width))))
         self._first_sizes = np.array([len(b) for b in self._first_bytes])
         self._second_sizes = np.array([len(b) for b in self._second_bytes])
         self.table = PieceTable(self._work)
@@ -126,13 +128,9 @@ class Aligner:
         lists = self._second.encode([t[1:] for t in texts], num_threads=1) if texts else []
         lists = [one if text != " " else self._space for one, text in zip(lists, texts, strict=True)]
         n_b = np.fromiter(map(len, lists), np.int64, len(lists))
-        b = np.array([i for one in lists for i in one], dtype=np.int64)
-        good = np.ones(len(texts), dtype=bool)
-        for ids, sizes, known in ((a, n_a, self._first_bytes), (b, n_b, self._second_bytes)):
-            at = 0
-            for i, (text, n) in enumerate(zip(texts, sizes.tolist(), strict=True)):
-                good[i] &= b"".join([known[t] for t in ids[at:at + n].tolist()]) == text.encode()
-                at += n
+        b = np.fromiter(chain.from_iterable(lists), np.int64, int(n_b.sum()))
+        good = (_spelled(texts, a, n_a, self._first_bytes, self._first_sizes)
+                & _spelled(texts, b, n_b, self._second_bytes, self._second_sizes))
         of_a, of_b = np.repeat(np.arange(len(texts)), n_a), np.repeat(np.arange(len(texts)), n_b)
         a, of_a, b, of_b = a[good[of_a]], of_a[good[of_a]], b[good[of_b]], of_b[good[of_b]]
         end_a, end_b = np.cumsum(self._first_sizes[a]), np.cumsum(self._second_sizes[b])
@@ -140,25 +138,27 @@ class Aligner:
         group_a, group_b = np.searchsorted(cuts, end_a), np.searchsorted(cuts, end_b)
         of_group = np.zeros(len(cuts), dtype=np.int64)
         of_group[group_a] = of_a
-        piece, pair, times = _links(of_group, group_a, a, group_b, b)
+        piece, pair, times = _links(of_group, group_a, a, group_b, b, self.width)
         n = len(texts)
         if self.digests:
-            self._spell(np.bincount(of_group, minlength=n), group_a, a, group_b, b)
+            del self.groups[self.table.used:]  # of pieces that the table forgot
+            self.groups += self._written(np.where(good, n_a + n_b, 0), np.append(group_a, group_b), np.append(a, b), len(a))
         one = np.ones(n, dtype=np.int64)
         totals = np.stack([np.where(good, n_a, 0), np.where(good, n_b, 0), np.bincount(of_group, minlength=n),
                            np.bincount(piece, times, n).astype(np.int64), ~good], axis=1)
         held = np.bincount(piece, minlength=n)
         return {"totals": (totals.reshape(-1).astype(np.int64), 5 * one), "pairs": (pair, held), "times": (times, held)}
 
-    def _spell(self, n_groups: np.ndarray, group_a, a, group_b, b) -> None:
-        """Keep each piece's groups as text."""
-        sides = []
-        for group, ids in ((group_a, a), (group_b, b)):
-            names, ends = list(map(str, ids.tolist())), np.cumsum(np.bincount(group)).tolist()
-            sides.append([",".join(names[i:j]) for i, j in zip([0, *ends], ends, strict=False)])
-        every, ends = [f"{x}|{y}" for x, y in zip(*sides, strict=True)], np.cumsum(n_groups).tolist()
-        del self.groups[self.table.used:]  # of pieces that the table forgot
-        self.groups += [";".join(every[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
+    def _written(self, sizes: np.ndarray, group: np.ndarray, ids: np.ndarray, n_first: int) -> list[str]:
+        """Each piece's groups as text; ``sizes`` has the number of its tokens, those of both sides."""
+        order = np.argsort(group, kind="stable")
+        group, second = group[order], order >= n_first
+        after = np.where(np.diff(group) != 0, 2, np.diff(second.astype(np.int8)))  # what stands between two tokens
+        parts = [""] * (2 * len(ids))
+        parts[::2] = map(self._names.__getitem__, ids[order].tolist())
+        parts[1:-1:2] = map((",", "|", ";").__getitem__, after.tolist())
+        ends = (2 * np.cumsum(sizes)).tolist()
+        return ["".join(parts[i:max(i, j - 1)]) for i, j in zip([0, *ends], ends, strict=False)]
 
     def read(self, texts: list[str | None]) -> Aligned:
         """Align whole texts; null, empty and unfaithfully encoded ones have no tokens."""
@@ -173,10 +173,10 @@ class Aligner:
             joined = ";".join(islice(named, length))
             digests.append(hashlib.sha256(joined.encode()).hexdigest() if n else "")
         # A piece counts once in each text, with the number of times it stands there.
-        keys, copies = np.unique(text_of[keep] << 32 | numbers[keep], return_counts=True)
+        keys, copies = _counted(text_of[keep] << 32 | numbers[keep])
         text_of, numbers = keys >> 32, keys & 0xFFFFFFFF
         held = self.table.lengths("pairs", numbers)
-        return Aligned(sums[:, :4], digests, np.repeat(text_of, held), self.table.values("pairs", numbers),
+        return Aligned(self.width, sums[:, :4], digests, np.repeat(text_of, held), self.table.values("pairs", numbers),
                        self.table.values("times", numbers) * np.repeat(copies, held))
 
 
@@ -184,6 +184,7 @@ class Aligner:
 class Aligned:
     """Aligned texts: totals and digests by text, and their links, which may repeat a pair."""
 
+    width: int
     totals: np.ndarray
     digests: list[str]
     text: np.ndarray
@@ -192,20 +193,37 @@ class Aligned:
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """Every pair, and how many of the texts hold it."""
-        pairs, number = np.unique(self.pair, return_inverse=True)
-        held = np.unique(self.text * max(len(pairs), 1) + number) % max(len(pairs), 1)
-        return pairs, np.bincount(held, minlength=len(pairs))
+        span = int(self.pair.max(initial=0)) + 1
+        return _counted(_counted(self.text * span + self.pair)[0] % span)
 
 
-def _links(of_group, group_a, a, group_b, b) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[starts], np.diff(np.append(starts, len(values)))
+
+
+def _spelled(texts: list[str], ids: np.ndarray, counts: np.ndarray, known: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Which texts their tokens spell byte by byte."""
+    tokens, ends = [known[i] for i in ids.tolist()], np.cumsum(counts)
+    lengths = np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))
+    same = np.diff(np.append(0, np.cumsum(sizes[ids]))[np.append(0, ends)]) == lengths
+    if same.all() and b"".join(tokens) == "".join(texts).encode():
+        return same
+    ends = ends.tolist()
+    return np.array([b"".join(tokens[i:j]) == t.encode() for t, i, j in zip(texts, [0, *ends], ends, strict=False)])
+
+
+def _links(of_group, group_a, a, group_b, b, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Piece, pair and number of all links; repeated tokens of a group are counted before they are paired."""
     (key_a, many_a), (key_b, many_b) = (
-        np.unique(group << 32 | ids, return_counts=True) for group, ids in ((group_a, a), (group_b, b)))
+        _counted(group << 32 | ids) for group, ids in ((group_a, a), (group_b, b)))
     starts = np.searchsorted(key_b >> 32, key_a >> 32)
     partners = np.searchsorted(key_b >> 32, key_a >> 32, side="right") - starts
     with_b, with_a = ragged(starts, partners), np.repeat(np.arange(len(key_a)), partners)
     piece = of_group[key_a[with_a] >> 32]
-    pair = (key_a[with_a] & 0xFFFFFFFF) << 32 | key_b[with_b] & 0xFFFFFFFF
+    pair = (key_a[with_a] & 0xFFFFFFFF) * width + (key_b[with_b] & 0xFFFFFFFF)
     order = np.lexsort((pair, piece))
     piece, pair, times = piece[order], pair[order], (many_a[with_a] * many_b[with_b])[order]
     first = np.flatnonzero(np.diff(piece, prepend=-1) | np.diff(pair, prepend=-1))
@@ -297,7 +315,7 @@ class PairCounts:
         return np.where((at >= 0) & (self.pairs[at] == pairs), self.counts[at], 0)
 
 
-def count_pairs(found: DataFrame, count: int) -> PairCounts:
+def count_pairs(found: DataFrame, count: int, width: int) -> PairCounts:
     """Add up the tasks' counts (pair, n) of ``count`` distinct pairs in dense vectors."""
     numbers, pairs = build_hash(found.select("pair").distinct(), count)
     shared = found.sparkSession.sparkContext.broadcast(numbers)
@@ -308,8 +326,8 @@ def count_pairs(found: DataFrame, count: int) -> PairCounts:
     counts = np.zeros(len(numbers), dtype=np.int64)
     for row in vectors.collect():
         counts[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = np.frombuffer(row["counts"], dtype=np.int64)
-    highest = np.zeros(int((pairs >> 32).max(initial=0)) + 1, dtype=np.int64)
-    np.maximum.at(highest, pairs >> 32, counts)
+    highest = np.zeros(int(pairs.max(initial=0)) // width + 1, dtype=np.int64)
+    np.maximum.at(highest, pairs // width, counts)
     return PairCounts(numbers, pairs, counts, highest)
 
 
@@ -328,7 +346,7 @@ def _score(tokenizers, shared):
         for part in slices(batches, "text"):
             found = aligner.read(part.column("text").to_pylist())
             counts = known.look_up(found.pair)
-            best = found.times * (counts == known.highest[found.pair >> 32])
+            best = found.times * (counts == known.highest[found.pair // found.width])
             sums = [np.zeros(part.num_rows, dtype=np.int64) for _ in range(2)]
             for total, values in zip(sums, (best, counts * found.times), strict=True):
                 np.add.at(total, found.text, values)
@@ -348,11 +366,12 @@ def _list_links(tokenizers):
     return links
 
 
-def _score_by_join(rows: DataFrame, tokenizers, found: DataFrame, id_type: str) -> DataFrame:
+def _score_by_join(rows: DataFrame, tokenizers, found: DataFrame, id_type: str, width: int) -> DataFrame:
     """The same scores where the counts are too many to load: links are joined with them."""
     counts = found.groupBy(F.col("pair").alias("_pair")).agg(F.sum("n").alias("count"))
-    highest = counts.groupBy(F.shiftright("_pair", 32).alias("_a")).agg(F.max("count").alias("highest"))
-    counts = stored(counts.join(F.broadcast(highest), F.shiftright("_pair", 32) == F.col("_a")), "pair-counts")
+    counts = counts.withColumn("_a", F.expr(f"_pair div {width}"))
+    highest = counts.groupBy("_a").agg(F.max("count").alias("highest"))  # at most a row for each first token
+    counts = stored(counts.join(F.broadcast(highest), "_a"), "pair-counts")
     aligned = rows.mapInArrow(_list_links(tokenizers), f"id {id_type}, {_DIGEST[0]}, pairs array<bigint>, "
                               f"times array<bigint>, {_DIGEST[1]}")
     aligned = stored(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned-texts")
@@ -386,14 +405,14 @@ def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", first
     for name, path in ((FIRST, first), (SECOND, second)):
         with open(vocabulary_path(name, path), "rb") as file:
             models.append(file.read())
-    tokenizers = spark.sparkContext.broadcast(models)
+    tokenizers, width = spark.sparkContext.broadcast(models), Aligner(*models).width
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     found = stored(rows.select("text").mapInArrow(_find_pairs(tokenizers), "pair bigint, n bigint"), "token-pairs")
     count = found.select("pair").distinct().count()
     if count > loaded_pairs:
-        return _score_by_join(rows, tokenizers, found, id_type)
-    shared = spark.sparkContext.broadcast(count_pairs(found, count))
+        return _score_by_join(rows, tokenizers, found, id_type, width)
+    shared = spark.sparkContext.broadcast(count_pairs(found, count, width))
     return rows.mapInArrow(_score(tokenizers, shared), f"id {id_type}, {_DIGEST[0]}, n_best bigint, count_sum bigint, {_DIGEST[1]}")
 
 
