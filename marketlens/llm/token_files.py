@@ -1,7 +1,7 @@
 """Token files: the ids of a corpus in bit planes, for training loaders.
 
-``df.write.format("token_planes").mode("append").save(folder)`` stores token
-ids, and ``spark.read.format("token_planes").load(folder)`` returns them.
+``write_token_files`` encodes texts and stores their ids, and
+``spark.read.format("token_planes").load(folder)`` returns them.
 
 A file holds blocks of a fixed number of ids. The ids of a block are transposed:
 first the lowest byte (or bit) of all ids, then the next one, and so on. Equal
@@ -22,7 +22,7 @@ import posixpath
 import struct
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from marketlens.llm.common import read_table, slices
 from marketlens.llm.tokenizing import ByteLevelEncoder, PieceTable, vocabulary_path
@@ -162,12 +162,15 @@ class Part(InputPartition):
     start: int
 
 
+def _manifests(store, root: str) -> list[str]:
+    return sorted(f.path for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith(MANIFEST))
+
+
 def listed_files(path: str) -> list[Part]:
     """All files of finished writes in a folder, in order."""
     store, root = fs.FileSystem.from_uri(path)
-    found = sorted(f.path for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith(MANIFEST))
     parts, start = [], 0
-    for manifest in found:
+    for manifest in _manifests(store, root):
         for name, tokens in json.loads(store.open_input_stream(manifest).read()):
             parts.append(Part(posixpath.join(root, name), start))
             start += tokens
@@ -202,58 +205,6 @@ class TokenReader(DataSourceReader):
                 a = b
 
 
-@dataclass
-class Files(WriterCommitMessage):
-    """Files of one task, with the number of ids in each."""
-
-    partition: int
-    files: list[tuple[str, int]] = field(default_factory=list)
-
-
-class TokenWriter(DataSourceArrowWriter):
-    """Stores rows of (doc_id, ids) in the order of the partitions and their rows.
-
-    Options: ``planeBits`` (8 or 1), ``blockIds`` and ``fileIds``.
-    """
-
-    def __init__(self, options: dict) -> None:
-        self.path, self.bits = options["path"], int(options.get("planeBits", 8))
-        self.block_ids, self.file_ids = int(options.get("blockIds", 1 << 16)), int(options.get("fileIds", 1 << 26))
-        if self.bits not in (1, 8):
-            raise ValueError("planeBits must be 1 or 8")
-
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> Files:
-        store, root = fs.FileSystem.from_uri(self.path)
-        store.create_dir(root, recursive=True)
-        done, file = Files(TaskContext.get().partitionId()), None
-        for batch in iterator:
-            docs = batch.column("doc_id").fill_null(_NO_ID).to_pylist()
-            for doc_id, ids in zip(docs, batch.column("ids"), strict=True):
-                if file is None:
-                    name = f"{uuid.uuid4().hex}.planes"
-                    file = PlaneFile(store.open_output_stream(posixpath.join(root, name)), self.bits, self.block_ids)
-                file.add(doc_id, np.frombuffer(ids.as_buffer() or b"", dtype="<u4"))
-                if file.tokens >= self.file_ids:
-                    file.close()
-                    done.files.append((name, file.tokens))
-                    file = None
-        if file is not None:
-            file.close()
-            done.files.append((name, file.tokens))
-        return done
-
-    def commit(self, messages) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
-        store.create_dir(root, recursive=True)
-        earlier = [f for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith(MANIFEST)]
-        files = [f for m in sorted((m for m in messages if m), key=lambda m: m.partition) for f in m.files]
-        with store.open_output_stream(posixpath.join(root, f"{MANIFEST}-{len(earlier):09}-{uuid.uuid4().hex}")) as out:
-            out.write(json.dumps(files).encode())
-
-    def abort(self, messages) -> None:
-        """Files of a failed write are in no manifest, so no reader sees them."""
-
-
 class TokenPlanes(DataSource):
     """The ``token_planes`` format."""
 
@@ -267,37 +218,55 @@ class TokenPlanes(DataSource):
     def reader(self, schema) -> TokenReader:
         return TokenReader(dict(self.options))
 
-    def writer(self, schema, overwrite: bool) -> TokenWriter:
-        if overwrite:
-            raise ValueError("token files are only ever added; use mode('append') and a new folder")
-        return TokenWriter(dict(self.options))
+
+@dataclass(frozen=True)
+class PlaneSettings:
+    """``plane_bits`` is 8 or 1; a block has ``block_ids`` ids, and a file ``file_ids`` or a document more."""
+
+    plane_bits: int = 8
+    block_ids: int = 1 << 16
+    file_ids: int = 1 << 26
 
 
-def _encoder(vocabulary, end_id: int):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _writer(vocabulary, end_id: int, folder: str, settings: PlaneSettings):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = ByteLevelEncoder(vocabulary.value)
         table = PieceTable(lambda texts: {"ids": work(texts)})
         special = [t.content for t in work.tokenizer.get_added_tokens_decoder().values()]
-        for part in slices(batches, "text"):
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        file, name, done = None, "", []
+        for part in slices(batches, "text", 1 << 20):
             texts = [t or "" for t in part.column("text").to_pylist()]
             # Special tokens end where they like, so such texts are encoded whole.
             whole = {i: work([t])[0] for i, t in enumerate(texts) if any(s in t for s in special)}
             numbers, rows = table.read("" if i in whole else t for i, t in enumerate(texts))
-            ids, ends = table.values("ids", numbers), np.concatenate([[0], np.cumsum(table.lengths("ids", numbers))])
-            ends = ends[rows]
-            out = [np.append(whole.get(i, ids[a:b]), end_id).astype("<u4").tobytes()
-                   for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(out, pa.binary())], names=["doc_id", "ids"])
-    return encode
+            ids, ends = table.values("ids", numbers), np.concatenate([[0], np.cumsum(table.lengths("ids", numbers))])[rows]
+            for i, doc_id in enumerate(part.column("doc_id").fill_null(_NO_ID).to_pylist()):
+                if file is None:
+                    name = f"{uuid.uuid4().hex}.planes"
+                    file = PlaneFile(store.open_output_stream(posixpath.join(root, name)), settings.plane_bits, settings.block_ids)
+                file.add(doc_id, np.append(whole.get(i, ids[ends[i]:ends[i + 1]]), end_id).astype("<u4"))
+                if file.tokens >= settings.file_ids:
+                    file.close()
+                    done.append((name, file.tokens))
+                    file = None
+        if file is not None:
+            file.close()
+            done.append((name, file.tokens))
+        number = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pylist([{"part": number, "number": i, "name": n, "tokens": t} for i, (n, t) in enumerate(done)],
+                                         pa.schema([("part", pa.int64()), ("number", pa.int64()), ("name", pa.string()), ("tokens", pa.int64())]))
+    return write
 
 
 def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
-                      vocabulary: str | None = None, end_id: int = END_ID, plane_bits: int = 8,
+                      vocabulary: str | None = None, end_id: int = END_ID, settings: PlaneSettings | None = None,
                       task_bytes: int = 256 << 20) -> None:
     """Encode every row's whole text, append ``end_id``, and store the ids in order of the ids of the rows.
 
     Null text is empty and has the end id alone. Rows without an id come first;
-    rows with equal ids lie side by side, ordered by text. ``vocabulary`` is the
+    rows with equal ids lie side by side, in an order that their texts alone decide. ``vocabulary`` is the
     path of a tokenizers JSON file with byte-level BPE; without it, the one in the
     folder that the environment variable TOKENIZER_DIR names is used. Tasks take
     ``task_bytes`` of text, or less so that every core has some.
@@ -305,13 +274,18 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
     spark = docs.sparkSession
     with open(vocabulary_path(VOCABULARY, vocabulary), "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())
-    spark.dataSource.register(TokenPlanes)
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(size // task_bytes, min(size >> 24, 3 * spark.sparkContext.defaultParallelism)) + 1
-    ordered = rows.repartitionByRange(parts, "doc_id", "text").sortWithinPartitions("doc_id", "text")
-    (ordered.mapInArrow(_encoder(shared, end_id), "doc_id bigint, ids binary")
-     .write.format("token_planes").mode("append").option("planeBits", plane_bits).save(folder))
+    order = ("doc_id", F.xxhash64("text"))
+    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Files of lost or repeated tasks are in no manifest, so no reader sees them.
+    files = ordered.mapInArrow(_writer(shared, end_id, folder, settings or PlaneSettings()),
+                               "part bigint, number bigint, name string, tokens bigint").collect()
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root, recursive=True)
+    with store.open_output_stream(posixpath.join(root, f"{MANIFEST}-{len(_manifests(store, root)):09}-{uuid.uuid4().hex}")) as out:
+        out.write(json.dumps([(f["name"], f["tokens"]) for f in sorted(files)]).encode())
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

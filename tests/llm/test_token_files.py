@@ -31,14 +31,18 @@ def stored_rows(spark, docs, folder, **options):
 def test_files_hold_the_ids_of_every_text(spark, tokenizer, tmp_path, bits):
     rows = [(i * 3 - 9, t, "x") for i, t in enumerate(TEXTS)] + [(None, "no id", "x"), (0, "b", "x"), (0, "a", "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, ids string").repartition(5)
-    found = stored_rows(spark, docs, str(tmp_path / "t"), plane_bits=bits)
-    wanted = sorted(((i is not None, i or 0, t or ""), i) for i, t, _ in rows)
-    start = 0
-    for row, ((_, _, text), doc_id) in zip(sorted(found, key=lambda r: r["start"]), wanted, strict=True):
-        ids = tokenizer.encode(text, add_special_tokens=False).ids + [T.END_ID]
-        assert (row["doc_id"], row["start"], row["n_tokens"]) == (doc_id, start, len(ids))
-        assert np.frombuffer(row["ids"], dtype="<u4").tolist() == ids
+    found = stored_rows(spark, docs, str(tmp_path / "t"), settings=T.PlaneSettings(bits, 1000, 5000))
+    wanted = {}
+    for doc_id, text, _ in rows:
+        wanted.setdefault(doc_id, []).append(tokenizer.encode(text or "", add_special_tokens=False).ids + [T.END_ID])
+    start, found = 0, sorted(found, key=lambda r: r["start"])
+    assert [r["doc_id"] for r in found] == sorted((r[0] for r in rows), key=lambda i: (i is not None, i or 0))
+    for row in found:
+        ids = np.frombuffer(row["ids"], dtype="<u4").tolist()
+        wanted[row["doc_id"]].remove(ids)
+        assert (row["start"], row["n_tokens"]) == (start, len(ids))
         start += len(ids)
+    assert not any(wanted.values())
 
 
 def test_spans_read_only_their_blocks(tmp_path):
