@@ -24,8 +24,8 @@ def account(name: Column) -> Column:
 
 
 def week(name: Column) -> Column:
-    """Report week: the third field's digits when that field is ``<digits>W``."""
-    field = F.try_element_at(F.split(name, "-"), F.lit(3))
+    """Report week: the digits of the third field, cut at its first '.', when that is ``<digits>W``."""
+    field = F.substring_index(F.try_element_at(F.split(name, "-"), F.lit(3)), ".", 1)
     digits = F.regexp_extract(field, r"^([0-9]+)W$", 1)
     return F.when(digits != "", digits.try_cast("int"))
 

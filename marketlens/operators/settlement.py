@@ -112,6 +112,23 @@ def _sum0(c, dtype: str = AMOUNT) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(dtype)
 
 
+SUM_KEYS = ("country", "account", "sku", "transaction_type")
+SUMS_DDL = ", ".join([*(f"{k} string" for k in SUM_KEYS), "rows bigint", *(f"{c} {AMOUNT}" for c in ORDER_SUM_COLUMNS)])
+
+
+def transaction_sums(fact: DataFrame, rules: DataFrame, literal: bool = False) -> DataFrame:
+    """Sums of all measures by account, SKU and transaction type."""
+    classified = with_order_amounts(classify_transactions(fact, rules, literal))
+    return classified.groupBy(*SUM_KEYS).agg(F.count(F.lit(1)).alias("rows"),
+                                             *[F.sum(c).cast(AMOUNT).alias(c) for c in ORDER_SUM_COLUMNS])
+
+
+def add_sums(sums: DataFrame) -> DataFrame:
+    """Add up the ``transaction_sums`` of separate parts of the fact."""
+    return sums.groupBy(*SUM_KEYS).agg(F.sum("rows").alias("rows"),
+                                       *[F.sum(c).cast(AMOUNT).alias(c) for c in ORDER_SUM_COLUMNS])
+
+
 class SettlementCube:
     """The classified fact aggregated once by (country, account, sku, type).
 
@@ -121,12 +138,18 @@ class SettlementCube:
 
     def __init__(self, fact: DataFrame, rules: DataFrame, catalogue: DataFrame,
                  literal: bool = False):
+        self._resolve(transaction_sums(fact, rules, literal), catalogue, literal)
+
+    @classmethod
+    def from_sums(cls, sums: DataFrame, catalogue: DataFrame) -> SettlementCube:
+        """The cube of ``transaction_sums`` that have been stored."""
+        made = cls.__new__(cls)
+        made._resolve(sums, catalogue, literal=False)
+        return made
+
+    def _resolve(self, sums: DataFrame, catalogue: DataFrame, literal: bool) -> None:
         self.literal = literal
-        classified = with_order_amounts(classify_transactions(fact, rules, literal))
-        grouped = (classified.groupBy("country", "account", "sku", "transaction_type")
-                   .agg(F.count(F.lit(1)).alias("rows"),
-                        *[F.sum(c).alias(c) for c in ORDER_SUM_COLUMNS]))
-        cube = cut_lineage(grouped)
+        cube = cut_lineage(sums)
         models = landed(
             resolve_settlement_skus(cube.select("sku"), catalogue).select("sku", "model_no"))
         self.cube = cube.join(models, "sku", "left")

@@ -37,11 +37,13 @@ def cube(st: ReportStore, literal: bool = False) -> SettlementCube:
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a table partitioned by country and account.
 
-    The rebalance hint lets AQE split a hot account across tasks and merge
+    The partition columns are copies, since a folder name can't tell an empty
+    account from a missing one. The rebalance hint lets AQE split a hot account across tasks and merge
     small ones, so file sizes stay even when one account dominates.
     """
-    (df.hint("rebalance", "country", "account")
-     .write.mode(mode).partitionBy("country", "account").parquet(path))
+    (df.withColumns({"country_part": F.col("country"), "account_part": F.col("account")})
+     .hint("rebalance", "country", "account")
+     .write.mode(mode).partitionBy("country_part", "account_part").parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

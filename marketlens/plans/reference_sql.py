@@ -249,7 +249,7 @@ FILE_NAME_FIELDS = """
 SELECT file_name, substr(file_name, 1, 1) AS kind, substr(file_name, 2, 2) AS country,
        CASE WHEN len(string_split(file_name, '-')) >= 2 THEN string_split(file_name, '-')[2] END
          AS account,
-       CASE WHEN regexp_full_match(string_split(file_name, '-')[3], '[0-9]+W')
+       CASE WHEN regexp_full_match(string_split(string_split(file_name, '-')[3], '.')[1], '[0-9]+W')
             THEN regexp_extract(string_split(file_name, '-')[3], '^([0-9]+)', 1)::INT END AS week
 FROM report_files"""
 
