@@ -5,7 +5,7 @@ Each job takes a Spark session and the folder of a report store.
 
 from __future__ import annotations
 
-import re
+import hashlib
 import time
 import uuid
 from datetime import datetime, timezone
@@ -17,7 +17,9 @@ from marketlens.operators.settlement import display_labelled_columns
 from marketlens.plans import ads, settlements
 from marketlens.plans.common import ad_fact, settlement_fact, store
 from marketlens.schemas import COUNTRY_LABEL
-from marketlens.session import run_folder, storage_root
+from marketlens.session import storage_root
+from marketlens.sources.dimensions import pinned_lookups
+from marketlens.sources.versioned import VersionedTable
 
 REPORT_KEYS = {
     "product_ad_kpis": ("country", "account", "model_no", "asin"),
@@ -29,9 +31,10 @@ REPORT_KEYS = {
 
 def write_report(df: DataFrame, path: str, keys, partitions=("country", "account")) -> None:
     """Write a report to a new folder: partitioned, rows in key order in each file."""
-    (df.hint("rebalance", *[f"`{p}`" for p in partitions])
+    parts = {f"{p}_part": F.col(p) for p in partitions}  # copies: a folder name can't hold an empty account
+    (df.withColumns(parts).hint("rebalance", *[f"`{p}`" for p in partitions])
      .sortWithinPartitions(*[F.col(k) for k in keys])
-     .write.mode("errorifexists").partitionBy(*partitions).parquet(path))
+     .write.mode("errorifexists").partitionBy(*parts).parquet(path))
 
 
 def _commit_log(out: str) -> str:
@@ -44,7 +47,8 @@ def read_report(spark: SparkSession, out: str, report: str) -> DataFrame:
     latest = log.orderBy(F.desc("committed_at"), F.desc("run_id")).select("run_id").first()
     if latest is None:
         raise FileNotFoundError(f"no export of {report} under {out}")
-    return spark.read.parquet(f"{out}/{latest.run_id}/{report}")
+    rows = spark.read.parquet(f"{out}/{latest.run_id}/{report}")
+    return rows.drop(*[c for c in rows.columns if c.endswith("_part")])
 
 
 def export_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -53,10 +57,14 @@ def export_reports(spark: SparkSession, folder: str, out: str | None = None) ->
     Every run has a folder of its own, with one folder per report inside,
     partitioned by country and account. Commit records follow once all reports
     are written, so a rerun replaces what ``read_report`` returns without
-    deleting anything, and an interrupted run leaves the last export in place. Returns the
-    rows written per (report, country, account), counted from the written files.
+    deleting anything, and an interrupted run leaves the last export in place. All
+    reports use one snapshot of the lookup tables. Returns the rows written per (report, country, account), counted from the written files.
     """
-    out = out or f"{storage_root(spark)}/marketlens/reports"
+    with pinned_lookups(spark, folder):
+        return _export(spark, folder, out or f"{storage_root(spark)}/marketlens/reports")
+
+
+def _export(spark: SparkSession, folder: str, out: str) -> DataFrame:
     run_id = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     jobs = {"product_ad_kpis": ads.product_ad_kpis, "campaign_ad_kpis": ads.campaign_ad_kpis,
             "ad_spend_by_model": ads.ad_spend_by_model,
@@ -90,42 +98,18 @@ def merge_by_key(spark: SparkSession, new_rows: DataFrame, target: str,
     """Merge ``new_rows`` into the keyed table at ``target``; return the merged table.
 
     A stored key is replaced by its new row, a new key is inserted, nothing is
-    deleted. Every merge writes a new snapshot version (``version=<n>``) and
-    never rewrites the snapshot it reads, so an interrupted merge leaves the
-    previous version intact and a rerun produces the same content.
+    deleted. Only accounts with new rows are written again.
     """
-    versions = _versions(spark, target)
-    incoming = new_rows.dropDuplicates(list(keys))
-    if versions:
-        current = spark.read.schema(new_rows.schema).parquet(f"{target}/version={max(versions)}")
-        kept = current.join(incoming.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    path = f"{target}/version={(max(versions) + 1) if versions else 0}"
-    merged.hint("rebalance", "country", "account").write.mode("errorifexists") \
-        .partitionBy("country", "account").parquet(path)
-    return spark.read.schema(new_rows.schema).parquet(path).select(*new_rows.columns)
-
-
-def _versions(spark: SparkSession, target: str):
-    """Committed snapshot versions under ``target`` (uncommitted writes are invisible)."""
-    try:
-        files = spark.read.parquet(target).inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    found = re.findall(r"/version=(\d+)/", "\n".join(files))
-    return sorted({int(v) for v in found})
+    return VersionedTable(spark, target, new_rows.schema, tuple(keys)).merge(new_rows)
 
 
 def upsert_report_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge freshly loaded settlement and ad rows into the stored facts.
 
-    Returns the stored row count of each fact after the merge.
+    Unless ``target`` is given, the facts of a report store have one place below
+    the shared folder, where every run finds what earlier runs stored. Returns the stored row count of each fact after the merge.
     """
-    target = target or run_folder(spark, "facts")
+    target = target or f"{storage_root(spark)}/marketlens/facts/{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
     st = store(spark, folder)
     out = None
     for fact_name, rows in (("settlement_fact", settlement_fact(st)), ("ad_fact", ad_fact(st))):

@@ -9,12 +9,15 @@ numbered in that order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.tables import read_table
+from marketlens.session import run_folder
+from marketlens.sources.tables import LOOKUP_TABLES, lookups_setting, read_table
 
-DIMENSION_TABLES = ("product_codes", "txn_rules", "header_map")
 _ORDERED = {"product_codes": ("sku", "asin", "model_no"),
             "header_map": ("org_column_name", "new_column_name")}
 
@@ -34,7 +37,7 @@ def read_dimensions(spark: SparkSession, folder: str | None = None, jdbc_url: st
 
     ``table_names`` maps each logical name to the database table to read.
     """
-    names = {t: t for t in DIMENSION_TABLES}
+    names = {t: t for t in LOOKUP_TABLES}
     names.update(table_names or {})
     out = {}
     for logical, physical in names.items():
@@ -58,3 +61,25 @@ def publish_snapshots(dimensions: dict, folder: str) -> dict:
         df.write.mode("overwrite").parquet(path)
         out[name] = df.sparkSession.read.parquet(path)
     return out
+
+
+@contextmanager
+def pinned_lookups(spark: SparkSession, folder: str, **source) -> Iterator[dict]:
+    """Let all jobs on a report store read one snapshot of its lookup tables.
+
+    The tables are read once and published; jobs that are built inside the
+    ``with`` block read the copies, even if the originals change meanwhile.
+    ``source`` may name a database instead of the store's own tables, as in
+    ``read_dimensions``.
+    """
+    path, setting = run_folder(spark, "lookups-pinned"), lookups_setting(folder)
+    before = spark.conf.get(setting, None)
+    snapshots = publish_snapshots(read_dimensions(spark, folder=folder, **source), path)
+    spark.conf.set(setting, path)
+    try:
+        yield snapshots
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

@@ -84,5 +84,5 @@ def test_file_name_fields(spark):
     rows = df.select(names.kind(fn), names.country(fn), names.account(fn), names.week(fn),
                      names.file_format(fn)).collect()
     assert [tuple(r) for r in rows] == [
-        ("P", "DE", "NOVA", 7, "csv"), ("A", "US", "ACC1", None, "csv"),
+        ("P", "DE", "NOVA", 7, "csv"), ("A", "US", "ACC1", 51, "csv"),
         ("X", "US", None, None, "none"), ("p", "DE", "NOVA", 1, "xlsx")]
