@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import ads as ops
 from marketlens.operators import campaigns, catalogue, resolve
 from marketlens.plans.common import ad_fact, store
+from marketlens.session import landed
 
 
 def clean_campaign_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +137,13 @@ def campaign_model_classifier(spark: SparkSession, folder: str) -> DataFrame:
     st = store(spark, folder)
     resolved = resolve.resolve_tokens(_tokens(st), st.product_codes)
     return classifier.classify_unresolved(resolved)
+
+
+def campaign_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How far proposals for unresolved tokens can be trusted, by country and acceptance bar."""
+    from marketlens.operators import classifier
+    st = store(spark, folder)
+    tokens = campaigns.campaign_tokens(ad_fact(st), keep=("country",)).select("country", "token").distinct()
+    tokens = landed(tokens, "country-tokens")
+    resolved = landed(resolve.resolve_tokens(tokens, st.product_codes), "resolved-tokens")
+    return classifier.classifier_quality(resolved, tokens)
