@@ -254,9 +254,10 @@ def _writer(vocabulary, end_id: int, folder: str, settings: PlaneSettings):
         if file is not None:
             file.close()
             done.append((name, file.tokens))
-        number = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_pylist([{"part": number, "number": i, "name": n, "tokens": t} for i, (n, t) in enumerate(done)],
-                                         pa.schema([("part", pa.int64()), ("number", pa.int64()), ("name", pa.string()), ("tokens", pa.int64())]))
+        part_number = np.full(len(done), TaskContext.get().partitionId(), dtype=np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part_number), pa.array(np.arange(len(done))), pa.array([n for n, _ in done], pa.string()),
+             pa.array([t for _, t in done], pa.int64())], names=["part", "number", "name", "tokens"])
     return write
 
 
