@@ -58,7 +58,8 @@ def export_reports(spark: SparkSession, folder: str, out: str | None = None) ->
     partitioned by country and account. Commit records follow once all reports
     are written, so a rerun replaces what ``read_report`` returns without
     deleting anything, and an interrupted run leaves the last export in place. All
-    reports use one snapshot of the lookup tables. Returns the rows written per (report, country, account), counted from the written files.
+    reports use one snapshot of the lookup tables. Returns the rows written per
+    (report, country, account), counted from the written files.
     """
     with pinned_lookups(spark, folder):
         return _export(spark, folder, out or f"{storage_root(spark)}/marketlens/reports")
@@ -107,7 +108,8 @@ def upsert_report_lines(spark: SparkSession, folder: str, target: str | None = N
     """Merge freshly loaded settlement and ad rows into the stored facts.
 
     Unless ``target`` is given, the facts of a report store have one place below
-    the shared folder, where every run finds what earlier runs stored. Returns the stored row count of each fact after the merge.
+    the shared folder, where every run finds what earlier runs stored. Returns the
+    stored row count of each fact after the merge.
     """
     target = target or f"{storage_root(spark)}/marketlens/facts/{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
     st = store(spark, folder)
