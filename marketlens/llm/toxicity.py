@@ -28,16 +28,14 @@ HEADS = (4, 5, 6, 8, 10)  # bytes of a word's beginning that count as tokens
 @dataclass(frozen=True)
 class ToxicitySettings:
     """``prior`` is the weight of the corpus rate, in texts; ``lean`` the deviations
-    from it that make a token count, which must also have log-odds of ``least_odds``;
-    ``max_tokens`` bounds the model, strongest first. ``labelled_rows`` is how many
-    labels are learnt from at most, and ``calibration_rows`` how many of these texts
-    fit the logistic curve."""
+    from it that make a token count, which must also have log-odds of ``least_odds``.
+    ``labelled_rows`` is how many labels are learnt from at most, which bounds the
+    model too, and ``calibration_rows`` how many of these texts fit the logistic curve."""
 
     prior: float = 2.0
     lean: float = 5.0
     least_odds: float = 1.5
     drift: float = 0.5
-    max_tokens: int = 200_000
     labelled_rows: int = 200_000
     calibration_rows: int = 5_000
 
@@ -68,34 +66,35 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (start, end, score), in linear time.
 
     Words between two positive ones only ever lower the sum, so the scan
-    visits the positive words and reads the rest from a running total.
+    visits the positive words and reads the rest from a running total. Each
+    segment knows the nearest earlier one that a later segment could join,
+    so no segment is passed over twice.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    # Start, end, total before, total after, and the nearest earlier segment with a lower total before.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         start, end, low, high = i, i + 1, float(total[i]), float(total[i + 1])
-        skipped: list[tuple[int, int, float, float]] = []
-        while found:
-            if found[-1][2] < low:
-                if found[-1][3] >= high:
-                    break
-                start, _, low, _ = found.pop()
-                skipped.clear()
-            else:
-                skipped.append(found.pop())
-        found.extend(reversed(skipped))
-        found.append((start, end, low, high))
-    return [(start, end, high - low) for start, end, low, high in found]
+        lower = len(found) - 1
+        while lower >= 0 and found[lower][2] >= low:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < high:
+            joined = lower
+            start, _, low, _, lower = found[joined]
+            del found[joined:]
+        found.append((start, end, low, high, lower))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def evidence(segments: list[tuple[int, int, float]], length: int, decay: float) -> float:
     """Negative log probability that clean text of ``length`` words has such segments.
 
     For each r, the r best scores are judged together by their sum; the
-    strongest verdict counts.
+    strongest verdict counts. Once the sum says nothing, it says nothing for
+    any larger r, as every further score is lower than the mean so far.
     """
     best, total = 0.0, 0.0
-    for r, score in enumerate(sorted((s for _, _, s in segments), reverse=True)[:50], 1):
+    for r, score in enumerate(sorted((s for _, _, s in segments), reverse=True), 1):
         total += decay * score - log(max(length, 2))
         if total <= r:
             break
@@ -155,8 +154,7 @@ def train(labelled: DataFrame, settings: ToxicitySettings | None = None) -> Toxi
     odds = F.log(share / (1 - share)) - log(rate / (1 - rate))
     found = (counted.select("text", "toxic").mapInArrow(_count, "token bigint, texts bigint, toxic bigint")
              .groupBy("token").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-             .withColumn("lean", lean).filter((F.col("lean") >= settings.lean) & (odds >= settings.least_odds))
-             .orderBy(F.desc("lean"), "token").limit(settings.max_tokens)).toArrow()
+             .withColumn("lean", lean).filter((F.col("lean") >= settings.lean) & (odds >= settings.least_odds))).toArrow()
     token = found.column("token").to_numpy().view(np.uint64)
     order = np.argsort(token)
     n, k = (found.column(c).to_numpy().astype(float)[order] for c in ("texts", "toxic"))

@@ -1,12 +1,13 @@
 """Language models and toxicity scores on made-up texts; exact parts against plain versions."""
 
 import random
+import time
 
 import numpy as np
 import pytest
 
 from marketlens.llm import language, toxicity
-from marketlens.llm.toxicity import maximal_segments
+from marketlens.llm.toxicity import evidence, maximal_segments
 
 
 def sentence(rng, syllables, n):
@@ -84,6 +85,19 @@ def test_maximal_segments_match_the_definition(seed):
     assert [s for *_, s in found] == pytest.approx([s for *_, s in expected])
 
 
+def test_long_texts_with_scattered_words_take_linear_time():
+    start = time.process_time()
+    found = maximal_segments(np.tile([1.0, -1.5], 200_000))
+    assert len(found) == 200_000 and found[-1] == (399_998, 399_999, 1.0)
+    assert len(maximal_segments(np.tile([1.0, -0.5], 200_000))) == 1
+    assert time.process_time() - start < 10  # hours if every segment were compared with all earlier ones
+
+
+def test_every_segment_counts_as_evidence():
+    found = [evidence([(i, i + 1, 6.0) for i in range(n)], 1000, 2.0) for n in (50, 51, 80)]
+    assert found == sorted(set(found))
+
+
 def test_toxic_texts_are_told_apart(spark):
     """``grobl`` and its forms stand for insults in these made-up texts."""
     rng = random.Random(4)
