@@ -3,8 +3,9 @@
 ``spark.read.format("warc").load(folder)`` gives one row per record, and
 ``df.write.format("warc").mode("append").save(folder)`` writes archives.
 
-Every record is a gzip member of its own whose header names its compressed
-length. The reader inflates the record headers first. Filters on the record
+Every record is written as a gzip member of its own whose header names its
+compressed length. Archives from elsewhere may be plain or hold several
+records in a member. The reader inflates the record headers first. Filters on the record
 type and other header fields are pushed down to it, so the payload of an
 unwanted record is skipped without being inflated.
 
@@ -70,49 +71,98 @@ def _fields(lines: list[str]) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def _member_length(head: bytes) -> int | None:
-    """The compressed length that a member's ``sl`` header field states, if it has one."""
-    if len(head) >= 24 and head[3] & 4 and head[12:14] == b"sl":
-        return struct.unpack_from("<I", head, 16)[0]
-    return None
+class _Member:
+    """One gzip member, or a whole plain archive, read forwards."""
+
+    def __init__(self, stream, at: int, size: int) -> None:
+        stream.seek(at)
+        first = stream.read(4096)
+        self._stream, self._size, self._start, self._read = stream, size, at, at + len(first)
+        self._inflate = zlib.decompressobj(31) if first.startswith(b"\x1f\x8b") else None
+        self._data = self._inflate.decompress(first) if self._inflate else first
+        # The compressed and inflated lengths that an ``sl`` header field states, if there is one.
+        self._stated = (struct.unpack_from("<II", first, 16)
+                        if self._inflate and len(first) >= 24 and first[3] & 4 and first[12:14] == b"sl" else None)
+
+    def _more(self) -> bool:
+        if self._inflate and self._inflate.eof:
+            return False
+        data = self._stream.read(1 << 16)
+        if not data:
+            if self._inflate:
+                raise ValueError("the archive ends inside a gzip member")
+            return False
+        self._read += len(data)
+        self._data += self._inflate.decompress(data) if self._inflate else data
+        return True
+
+    def header(self) -> str | None:
+        """The next record's header lines, or None after the last record."""
+        while True:
+            self._data = self._data.lstrip(b"\r\n")
+            if b"\r\n\r\n" in self._data:
+                header, _, self._data = self._data.partition(b"\r\n\r\n")
+                return header.decode("utf-8", "surrogateescape")
+            if not self._more():
+                if self._data:
+                    raise ValueError("the archive holds something other than whole records")
+                return None
+
+    def only_holds(self, header: str, length: int) -> bool:
+        """Whether the member states its length and has no room for another record."""
+        inflated = len(header.encode("utf-8", "surrogateescape")) + length + 8
+        return self._stated is not None and self._stated[1] == inflated & 0xFFFFFFFF
+
+    def take(self, length: int, keep: bool) -> bytes:
+        """The next ``length`` bytes, or nothing where they are only passed over."""
+        parts = []
+        while length:
+            if not self._data:
+                if not keep and not self._inflate and self._read + length <= self._size:
+                    self._read += length
+                    self._stream.seek(self._read)
+                    break
+                if not self._more():
+                    raise ValueError("the archive ends inside a record")
+            part, self._data = self._data[:length], self._data[length:]
+            length -= len(part)
+            if keep:
+                parts.append(part)
+        return b"".join(parts)
+
+    def end(self) -> int:
+        """Where the next member begins."""
+        if self._stated:
+            return self._start + self._stated[0]
+        return self._read - len(self._inflate.unused_data) if self._inflate else self._size
 
 
 def read_records(stream, wanted, payloads: bool = True) -> Iterator[dict]:
-    """Records of one archive whose header fields satisfy ``wanted``."""
+    """Records of one archive whose header fields satisfy ``wanted``.
+
+    A gzip member may hold any number of records, and the archive may be plain.
+    """
     at, size = 0, stream.size()
     while at < size:
-        stream.seek(at)
-        inflate, first, text, read = zlib.decompressobj(31), stream.read(4096), b"", 4096
-        length = _member_length(first)
-        text = inflate.decompress(first)
-        while b"\r\n\r\n" not in text and not inflate.eof and (more := stream.read(4096)):
-            text, read = text + inflate.decompress(more), read + 4096
-        header, _, block = text.partition(b"\r\n\r\n")
-        fields = _fields(header.decode("utf-8", "replace").split("\r\n")[1:])
-        row = {name: fields.get(field.lower()) for name, field in HEADERS.items()}
-        for name in ("record_id", "refers_to"):
-            row[name] = row[name] and row[name].strip("<>")
-        row["payload_digest"] = row["payload_digest"] and row["payload_digest"].rpartition(":")[2]
-        keep = wanted(row)
-        if not keep and length:
-            at += length
-            continue
-        parts = [block]
-        while not inflate.eof:
-            more = stream.read(1 << 16)
-            if not more:
-                raise ValueError(f"the archive ends inside record {row['record_id']}")
-            read += len(more)
-            inflated = inflate.decompress(more)
+        member = _Member(stream, at, size)
+        while (header := member.header()) is not None:
+            fields = _fields(header.split("\r\n")[1:])
+            row = {name: fields.get(field.lower()) for name, field in HEADERS.items()}
+            for name in ("record_id", "refers_to"):
+                row[name] = row[name] and row[name].strip("<>")
+            row["payload_digest"] = row["payload_digest"] and row["payload_digest"].rpartition(":")[2]
+            if not fields.get("content-length", "").isdigit():
+                raise ValueError(f"record {row['record_id']} states no length")
+            keep, length = wanted(row), int(fields["content-length"])
+            if not keep and member.only_holds(header, length):
+                break
+            block = member.take(length, keep)
             if keep:
-                parts.append(inflated)
-        at += length or min(read, size - at) - len(inflate.unused_data)
-        if keep:
-            yield _with_payload(row, fields, b"".join(parts), payloads)
+                yield _with_payload(row, fields, block, payloads)
+        at = member.end()
 
 
 def _with_payload(row: dict, fields: dict[str, str], block: bytes, payloads: bool) -> dict:
-    block = block[:int(fields.get("content-length", len(block)))]
     if "application/http" in fields.get("content-type", ""):
         http, _, payload = block.partition(b"\r\n\r\n")
         stated = _fields(http.decode("latin-1").split("\r\n")[1:]).get("content-length", "")
@@ -258,18 +308,21 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
     Of pages with equal payloads of at least ``least_bytes``, the one with
     the smallest id is a response and the others revisit it. Pages without
-    an id are responses. Null html is an empty payload.
+    an id are responses. Null html is an empty payload. Ids may repeat: every
+    row becomes a record, and one with a payload of its own keeps it.
     """
     register_warc(pages.sparkSession)
     html = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("target_uri"), html.alias("html"))
-    digests = rows.filter(F.octet_length("html") >= least_bytes).select("id", F.sha1("html").alias("digest"))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("target_uri"), html.alias("html"),
+                        F.sha1(html).alias("digest"))
+    digests = rows.filter(F.octet_length("html") >= least_bytes).select("id", "digest")
     digests = stored(digests.dropna(), "page-digests")
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     # Keyed by page, so pages with one common payload spread over all tasks.
-    revisits = stored(digests.join(first, "digest").filter("id <> first").select("id", "first").distinct(), "revisits")
+    revisits = stored(digests.join(first, "digest").filter("id <> first").select("id", "digest", "first").distinct(),
+                      "revisits")
     urn = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
-    records = rows.join(revisits, "id", "left").select(
+    records = rows.join(revisits, ["id", "digest"], "left").select(
         urn("id").alias("record_id"),
         F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"), "target_uri",
         F.lit(None).cast("string").alias("payload_digest"),
