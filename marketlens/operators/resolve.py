@@ -5,11 +5,15 @@ the token itself when it is a model number, then a case-insensitive LIKE
 search of the whole catalogue taking the lowest-ord match.
 
 The LIKE tier is a theta join, which Spark can only plan as a nested loop
-over patterns x catalogue. Instead it runs as an equi-join on a character
-gram index: every pattern probes with its rarest literal gram (up to three
-characters), only catalogue rows containing that gram are candidates, and
-the exact LIKE test then filters them. Patterns made only of wildcards
-match by SKU length alone, through per-length tables.
+over patterns x catalogue. Instead it runs as equi-joins:
+
+* ``A%5%`` (a first letter, then a digit run) and ``%ab%`` (up to three
+  characters anywhere) name a key that each matching SKU has too. The lowest
+  ord per key is the answer, so no SKU is tested.
+* Any other pattern probes a character gram index with its rarest literal
+  gram. Only SKUs containing that gram are tested.
+* Patterns made only of wildcards match by SKU length, through per-length
+  tables.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from marketlens.operators.catalogue import (catalogue_by_asin, catalogue_by_sku,
 from marketlens.session import landed
 
 GRAM = 3
+LETTER_DIGITS = r"^[^%_]%[0-9]+%\z"
+SHORT_TEXT = rf"^%[^%_]{{1,{GRAM}}}%\z"
 
 
 def _probe_grams(patterns: DataFrame) -> DataFrame:
@@ -39,14 +45,32 @@ def _probe_grams(patterns: DataFrame) -> DataFrame:
             .withColumn("k", F.length("gram")).distinct())
 
 
+def _by_key(patterns: DataFrame, rows: DataFrame) -> DataFrame:
+    """Lowest-ord match of patterns like ``A%5%`` and ``%ab%``, whose key is all but the last '%'."""
+    keyed = landed(patterns.select("pattern", F.regexp_replace(F.lower("pattern"), r"%\z", "").alias("key")))
+    # Few at any size of the catalogue: no more than the longest pattern has digits.
+    lengths = [r.n for r in keyed.filter(~F.col("key").startswith("%"))
+               .select((F.length("key") - 2).alias("n")).distinct().collect()]
+    sku = F.col("sku_l")
+    digits = [F.transform(F.filter(char_grams(F.substr(sku, F.lit(2)), n), lambda g: g.rlike(r"^[0-9]+\z")),
+                          lambda g: F.concat(F.left(sku, F.lit(1)), F.lit("%"), g)) for n in sorted(lengths)]
+    texts = [F.transform(char_grams(sku, k), lambda g: F.concat(F.lit("%"), g)) for k in range(1, GRAM + 1)]
+    first = (rows.select("ord", "model_no", F.explode(F.array_distinct(F.concat(*digits, *texts))).alias("key"))
+             .join(keyed.select("key").distinct(), "key", "left_semi")
+             .groupBy("key").agg(F.min_by("model_no", "ord").alias("model_no")))
+    return keyed.join(first, "key").select("pattern", "model_no")
+
+
 def like_lookup(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each distinct ``pattern``: model_no of the lowest-ord catalogue row
     (all rows, repeats included, model_no not null) whose sku matches it."""
     rows = (catalogue.filter(F.col("sku").isNotNull() & F.col("model_no").isNotNull())
             .select("ord", "sku", "model_no", F.lower("sku").alias("sku_l")))
     patterns = patterns.select("pattern").distinct()
+    has_key = F.lower("pattern").rlike(f"{LETTER_DIGITS}|{SHORT_TEXT}")
+    by_key = _by_key(patterns.filter(has_key), rows)
 
-    probes = _probe_grams(patterns)
+    probes = _probe_grams(patterns.filter(~has_key))
     index = rows.select("ord", "sku", "model_no", F.explode(F.array_distinct(F.concat(
         *[char_grams(F.col("sku_l"), k) for k in range(1, GRAM + 1)]))).alias("gram")) \
         .withColumn("k", F.length("gram"))
@@ -76,7 +100,7 @@ def like_lookup(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
                .groupBy("blanks").agg(F.min("f").alias("first")).withColumn("open", F.lit(True)))
     by_wild = (wild.join(exact_len.unionByName(min_len), ["blanks", "open"])
                .select("pattern", F.col("first.model_no").alias("model_no")))
-    return by_gram.unionByName(by_wild)
+    return by_key.unionByName(by_gram).unionByName(by_wild)
 
 
 def resolve_tokens(tokens: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -51,9 +51,11 @@ def test_three_tier_resolution(spark, cat):
 def test_like_lookup_matches_brute_force(spark):
     # Made-up SKUs with wildcard characters and mixed case.
     rows = [(i, s, f"M{i}") for i, s in enumerate(
-        ["ab_c1", "AB%C1", "xabc1y", "a\\b", "zz100", "Zz1000", "q", "qq"], start=1)]
+        ["ab_c1", "AB%C1", "xabc1y", "a\\b", "zz100", "Zz1000", "q", "qq", "5a", "A-5", "%5", "A12x345", "s", "",
+         "\u00c97\n", "a" + "9" * 40, "\u0130"], start=1)]
     cat = spark.createDataFrame(rows, "ord bigint, sku string, model_no string")
-    patterns = ["%ab_c%", "%a\\b%", "z%100%", "%Z1%", "%_%", "__", "%q%", "%none%"]
+    patterns = ["%ab_c%", "%a\\b%", "z%100%", "%Z1%", "%_%", "__", "%q%", "%none%", "A%5%", "a%34%", "A%45%", "A%235%", "5%5%",
+                "B%1%", "q%1%", "\u00e9%7%", "A%" + "9" * 39 + "%", "A%" + "9" * 41 + "%", "%S%", "%%5%", "%5%", "\\%1%", "%x34%", "%\u0130%"]
     pdf = spark.createDataFrame([(p,) for p in patterns], "pattern string")
     got = {r.pattern: r.model_no for r in resolve.like_lookup(pdf, cat).collect()}
     import re
@@ -66,6 +68,13 @@ def test_like_lookup_matches_brute_force(spark):
     assert got == expect
 
 
+def test_letter_and_digit_patterns_take_the_lowest_ord(spark, cat):
+    patterns = spark.createDataFrame([("S%3%",), ("A%1%",), ("%zz%",)], "pattern string")
+    found = resolve.like_lookup(patterns, cat)
+    assert {r.pattern: r.model_no for r in found.collect()} == {"S%3%": "M5", "A%1%": "M1", "%zz%": "M6"}
+    assert resolve.like_lookup(patterns.limit(0), cat).count() == 0
+
+
 def _ads(spark, rows):
     schema = ("file_name string, line_no int, kind string, country string, account string, "
               "sku string, spend decimal(18,4), sales decimal(18,4), impressions bigint, "
