@@ -2,8 +2,9 @@
 
 Every element subtree with text is hashed, also inside declared articles. Spark counts on
 how many pages of a host each subtree stands; those on a good share of them
-belong to the site's template and are deleted. Pages with the same text count
-as one, so a page stored many times keeps its text. Elements whose name, role
+belong to the site's template and are deleted. Inside a declared article that
+takes most of the host's pages, since articles may share paragraphs. Pages with the
+same text count as one, so a page stored many times keeps its text. Elements whose name, role
 or class marks them as navigation, adverts, forms or comments go as well,
 since small hosts repeat too little to tell. Of what is left, the declared
 article is the text, unless more stands outside: then it was only a teaser.
@@ -14,7 +15,8 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,6 +29,7 @@ from marketlens.llm.common import read_table, slices, stored
 # A subtree on so many pages of a host, and on this share of them, belongs to its template.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.2
+ARTICLE_SHARE = 0.5  # for a subtree inside a declared article
 SHARED_SUBTREES = 1_000_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
@@ -56,6 +59,8 @@ _ABOUT = set("has with no category tag".split())
 class Element:
     """An open or closed element; ``digest`` names its subtree's tags and text.
 
+    Digests inside a declared article are odd, all others even.
+
     ``removed`` tells whether its own tag or attributes remove it, and
     ``named`` whether only a word in its class or id does. ``declares`` is 0,
     or higher the more surely the element is the page's article.
@@ -76,6 +81,7 @@ def read_page(html: str) -> list[tuple[str, Element]]:
     """The text blocks of a page in order, each with the innermost element around all of it."""
     top = Element("", None, False, False)
     at, open_, blocks, text, holder, doubtful = 0, top, [], [], None, False
+    depth: Counter[str] = Counter()  # open elements by name
 
     def end_block() -> None:
         nonlocal text, holder
@@ -98,7 +104,9 @@ def read_page(html: str) -> list[tuple[str, Element]]:
         nonlocal open_
         while open_ is not element.parent:
             data = "\0".join([open_.name, *open_.parts]).encode("utf-8", "surrogatepass")
-            open_.digest = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+            digest = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+            open_.digest = digest | 1 if open_.article else digest & ~1
+            depth[open_.name] -= 1
             open_.parent.parts.append(str(open_.digest))
             open_.parts = []
             open_ = open_.parent
@@ -114,6 +122,8 @@ def read_page(html: str) -> list[tuple[str, Element]]:
         elif name == "br":
             add(" ")
         if found[1] or found[4]:
+            if not depth[name]:
+                continue
             element = open_
             while element.parent and element.name != name:
                 element = element.parent
@@ -125,11 +135,12 @@ def read_page(html: str) -> list[tuple[str, Element]]:
         if name in _VOID:
             continue
         ends = _ENDS.get(name) or (set() if name in _INLINE else {"p"})
-        element = open_
-        while element.parent and element.name not in ends and (element.name not in _SCOPE):
-            element = element.parent
-        if element.parent and element.name in ends:
-            close(element)
+        if any(depth[x] for x in ends):
+            element = open_
+            while element.parent and element.name not in ends and element.name not in _SCOPE:
+                element = element.parent
+            if element.parent and element.name in ends:
+                close(element)
         marks = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in _ATTRIBUTE.finditer(found[3] or found[6] or "")}
         role = set(marks.get("role", "").split())
         declares = (3 if marks.get("itemprop") == "articlebody" else 2 if name == "article"
@@ -146,6 +157,7 @@ def read_page(html: str) -> list[tuple[str, Element]]:
         if (dropped, article) != (open_.dropped, open_.article):
             end_block()
         open_ = Element(name, open_, dropped, article, removed=removed, named=named, declares=declares)
+        depth[name] += 1
         if name in _RAW:
             stop = re.compile(rf"</{re.escape(name)}\b", re.I).search(html, at)
             stop = stop.start() if stop else len(html)
@@ -167,34 +179,51 @@ def _restore_article(blocks: list[tuple[str, Element]]) -> None:
 
     Of several declared articles, the longest is the page's own.
     """
-    sizes: dict[Element, int] = {}
+    removed = _inherited(blocks, lambda e: e.removed)
+    sizes = dict.fromkeys(removed, 0)
     for words, holder in blocks:
-        around = list(_chain(holder))
-        if not any(e.removed for e in around):
-            for element in around:
-                if element.declares:
-                    sizes[element] = sizes.get(element, 0) + len(words)
-    if sizes:
-        kept = set(_chain(max(sizes, key=lambda e: (e.declares, sizes[e]))))
-        for holder in {holder for _, holder in blocks}:
-            holder.dropped = any(e.removed or e.named and e not in kept for e in _chain(holder))
-
-
-def _chain(element: Element | None) -> Iterator[Element]:
-    while element and element.parent:
-        yield element
-        element = element.parent
+        if holder in sizes and not removed[holder]:
+            sizes[holder] += len(words)
+    for element in reversed(sizes):
+        if element.parent in sizes:
+            sizes[element.parent] += sizes[element]
+    article = max((e for e in sizes if e.declares and sizes[e]), key=lambda e: (e.declares, sizes[e]), default=None)
+    if article:
+        kept = set()
+        while article:
+            kept.add(article)
+            article = article.parent
+        for element, dropped in _inherited(blocks, lambda e: e.removed or e.named and e not in kept).items():
+            element.dropped = dropped
+
+
+def _inherited(blocks: list[tuple[str, Element]], test: Callable[[Element], bool]) -> dict[Element, bool]:
+    """Whether ``test`` holds for an element or any around it, for all elements around text.
+
+    Outer elements come before those inside. Every element is visited once.
+    """
+    state: dict[Element, bool] = {}
+    for _, element in blocks:
+        path = []
+        while element.parent and element not in state:
+            path.append(element)
+            element = element.parent
+        for inner in reversed(path):
+            state[inner] = state.get(inner.parent, False) or test(inner)
+    return state
 
 
 def subtrees(blocks: list[tuple[str, Element]]) -> set[int]:
     """Digests of all subtrees around text that no mark removes."""
-    return {e.digest for _, holder in blocks if not holder.dropped for e in _chain(holder)}
+    left = [block for block in blocks if not block[1].dropped]
+    return {e.digest for e in _inherited(left, lambda e: False)}
 
 
 def main_text(blocks: list[tuple[str, Element]], template: set[int]) -> str:
     """The blocks left after removing ``template`` subtrees and marked elements."""
-    left = [(words, holder.article) for words, holder in blocks if not holder.dropped
-            and not (template and any(e.digest in template for e in _chain(holder)))]
+    repeated = _inherited(blocks, lambda e: e.digest in template) if template else {}
+    left = [(words, holder.article) for words, holder in blocks
+            if not holder.dropped and not repeated.get(holder, False)]
     declared = [words for words, article in left if article]
     inside, all_ = sum(map(len, declared)), sum(len(words) for words, _ in left)
     return "\n\n".join(declared if 2 * inside >= all_ else [words for words, _ in left])
@@ -238,7 +267,7 @@ def _extract(shared):
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                       template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE,
-                      shared_subtrees: int = SHARED_SUBTREES) -> DataFrame:
+                      article_share: float = ARTICLE_SHARE, shared_subtrees: int = SHARED_SUBTREES) -> DataFrame:
     """``id``, ``url`` and ``text`` of every row of ``pages``.
 
     Null html and pages without text give an empty text. Pages whose url is
@@ -257,8 +286,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     counts = stored(found.select("site", "subtree", "same_text").distinct().groupBy("site", "subtree")
                     .agg(F.count("*").alias("n")).filter(F.col("n") >= template_pages), "site-subtrees")
     hosts = counts.filter("subtree = site").select("site", F.col("n").alias("pages"))
+    inside = F.col("subtree").bitwiseXOR(F.col("site")).bitwiseAND(F.lit(1)) == 1
+    share = F.when(inside, article_share).otherwise(template_share)
     template = stored(counts.filter("subtree != site").join(hosts, "site")
-                      .filter(F.col("n") >= template_share * F.col("pages")).select("subtree").distinct(), "site-templates")
+                      .filter(F.col("n") >= share * F.col("pages")).select("subtree").distinct(), "site-templates")
     known = template.limit(shared_subtrees + 1).toArrow().column(0).to_numpy()
     shared = None
     if len(known) <= shared_subtrees:
