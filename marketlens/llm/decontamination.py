@@ -120,7 +120,7 @@ def shared_windows(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
                    window: int = WINDOW, k: int = KGRAM) -> DataFrame:
     """Find the words of ``docs`` that lie in any ``window``-word passage of ``items``.
 
-    Returns one row per distinct pair of id and text: ``id``, ``key`` (a hash
+    Returns one row per document, repeated rows included: ``id``, ``key`` (a hash
     of both), ``n_words``, ``n_hit`` (words inside an occurring window),
     ``items`` (ids of the items with such windows, as sorted strings) and
     ``passages`` (word ranges, end exclusive). An item of fewer words is one
@@ -153,7 +153,7 @@ def shared_windows(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
              .agg(F.sort_array(F.collect_set(F.struct("at", (F.col("at") + F.col("size")).alias("end")))).alias("spans"),
                   F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
              .withColumn("n_hit", merged))
-    return near.select("id", "key", "n_words").dropDuplicates(["key"]).join(found, "key", "left").select(
+    return near.select("id", "key", "n_words").join(found, "key", "left").select(
         "id", "key", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("spans", F.array().cast("array<struct<at:int,end:int>>")).alias("passages"))

@@ -27,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A text with more copies has them dealt over several tasks.
+LARGE_GROUP, PARTS = 1000, 32
+
 
 def normalised(text: Column) -> Column:
     """What two texts must share to count as equal: all but the case of A-Z."""
@@ -80,8 +83,25 @@ def copy_groups(spark: SparkSession, path: str, id_col: str = "doc_id", text_col
                          "last.content.file", "last.content.row")
 
 
+def _differing(docs: DataFrame, groups: DataFrame, large_group: int) -> DataFrame:
+    """Digests that stand for several texts.
+
+    Equal digests must mean equal bytes: the least and greatest text of a
+    group are the same. The copies of a large group are compared in parts,
+    each of which passes on two texts.
+    """
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    few = groups.filter(F.col("group_size").between(2, large_group)).select("digest")
+    many = stored(groups.filter(F.col("group_size") > F.greatest(F.lit(1), F.lit(large_group))).select("digest", part),
+                  "large-groups")
+    found = [docs.join(keys, keys.columns, "left_semi").groupBy("digest").agg(
+        (F.min("text") == F.max("text")).alias("equal")) for keys in (few, many)]
+    return found[0].unionByName(found[1]).filter("NOT equal").select("digest")
+
+
 def mark_copies(spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text",
-                folder: str | None = None, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+                folder: str | None = None, digest: Callable[[Column], Column] = sha256,
+                large_group: int = LARGE_GROUP) -> DataFrame:
     """One row per document under ``path``: which document of its equal texts stays.
 
     Returns ``id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
@@ -90,16 +110,14 @@ def mark_copies(spark: SparkSession, path: str, id_col: str = "doc_id", text_col
     as kept; without any id in a group, none is. Other columns are not read.
     """
     groups = stored(copy_groups(spark, path, id_col, text_col, folder, digest), "copy-groups")
-    docs = spark.read.parquet(path).select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
-    docs = docs.select("id", "text", digest(F.col("text")).alias("digest"))
-    # Equal digests must mean equal bytes: the least and greatest text of a group are the same.
-    hits = docs.join(groups.filter("group_size > 1").select("digest"), "digest", "left_semi")
-    differing = stored(hits.groupBy("digest").agg((F.min("text") == F.max("text")).alias("equal"))
-                       .filter("NOT equal").select("digest"), "digest-collisions")
+    docs = spark.read.parquet(path).select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"),
+                                           (F.col("_metadata.row_index") % PARTS).alias("part"))
+    docs = docs.select("id", "text", "part", digest(F.col("text")).alias("digest"))
+    differing = stored(_differing(docs, groups, large_group), "digest-collisions")
     groups = groups.select("digest", "group_size", "keep_id")
     found = docs.select("id", "digest").join(groups, "digest")
     if not differing.isEmpty():
-        apart = docs.join(differing, "digest", "left_semi")
+        apart = docs.drop("part").join(differing, "digest", "left_semi")
         exact = apart.groupBy("digest", "text").agg(F.count("*").alias("group_size"), F.max("id").alias("keep_id"))
         found = found.join(differing, "digest", "left_anti").unionByName(
             apart.join(exact, ["digest", "text"]).select("digest", "id", "group_size", "keep_id"))
