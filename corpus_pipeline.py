@@ -34,9 +34,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies, and one of rows alike in id and text."""
     text = F.coalesce("text", F.lit(""))  # null text counts as empty there
-    return _drop(docs, near_duplicates.jaccard_join(docs).filter("NOT keep"), "doc_id", text)
+    found = stored(near_duplicates.jaccard_join(docs).select("key", "keep"), "similar-texts")
+    left = _drop(docs, found.filter("NOT keep"), "doc_id", text)
+    # Few rows repeat, so only those are moved to find the first of each.
+    repeated = stored(found.filter("keep").groupBy("key").count().filter("count > 1"), "repeated-rows")
+    if repeated.isEmpty():
+        return left
+    keyed = left.withColumn(_KEY, F.xxhash64("doc_id", text))
+    again = keyed.join(repeated.select(F.col("key").alias(_KEY)), _KEY, "left_semi").dropDuplicates([_KEY])
+    return _drop(left, repeated, "doc_id", text).unionByName(again.drop(_KEY))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
