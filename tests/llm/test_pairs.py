@@ -74,6 +74,15 @@ def test_one_of_several_null_texts_is_kept(spark):
     assert [r["doc_id"] for r in keep_one_of_similar(spark, docs, "").orderBy("doc_id").collect()] == [1, 4]
 
 
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, "some text", "a")] * 3 + [(2, "other words", None)] * 2 + [(None, "no id", "b")] * 2 + [(4, "some text", "a")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _text_copies string")
+    kept = keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == ["no id", "other words", "some text"]
+    assert keep_one_of_similar(spark, docs.limit(0), "").count() == 0
+
+
 def test_pruning_keeps_likely_pairs():
     settings = JaccardSettings()
     assert least_matches(settings, 25) < 0.8 * 25 - 5
@@ -118,6 +127,13 @@ def test_shared_windows_without_items(spark):
         (1, 2, 0), (2, 0, 0)]
 
 
+def test_shared_windows_of_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, None), (2, None), (1, "c")], "doc_id int, text string")
+    found = shared_windows(docs, spark.createDataFrame([(7, "a b")], "item_id int, text string"))
+    assert sorted((r["id"], r["n_words"], r["n_hit"]) for r in found.collect()) == [
+        (1, 1, 0), (1, 3, 2), (1, 3, 2), (2, 0, 0), (2, 0, 0)]
+
+
 def expected_copies(rows):
     groups = {}
     for i, text, *_ in rows:
@@ -128,8 +144,9 @@ def expected_copies(rows):
 def test_copies_are_exact_even_if_digests_collide(spark, tmp_path):
     rows = [*corpus(), (900, "É", "", ""), (901, "é", "", "")]
     spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "docs"))
-    for digest in ({}, {"digest": lambda text: F.char_length(text).cast("string")}):
-        found = mark_copies(spark, str(tmp_path / "docs"), **digest).collect()
+    by_length = {"digest": lambda text: F.char_length(text).cast("string")}
+    for settings in ({}, by_length, by_length | {"large_group": 2}):
+        found = mark_copies(spark, str(tmp_path / "docs"), **settings).collect()
         assert {r["id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found} == expected_copies(rows)
 
 
