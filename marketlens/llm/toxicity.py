@@ -1,9 +1,10 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
 Tokens are words and word beginnings, so inflected forms of a toxic stem
-count too. Each token's score is its log-odds of standing in a toxic text,
-with a Dirichlet prior of the corpus rate; tokens that show no significant
-lean score a small negative drift. A linear-time scan finds all maximal
+count too. Each token's score is the log-odds of its rates among the words of
+toxic and other texts, with a Dirichlet prior of the corpus rate, so that
+what long texts hold by chance counts little. Tokens that do not stand in
+significantly many toxic texts score a small negative drift. A linear-time scan finds all maximal
 scoring segments of a text. Extreme-value statistics turn their scores into
 the probability that clean text of that length shows them by chance, and a
 logistic curve fitted on labelled texts turns that into the final score.
@@ -23,19 +24,21 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import WordReader, Words, read_table, slices
 
 HEADS = (4, 5, 6, 8, 10)  # bytes of a word's beginning that count as tokens
+_COUNTS = ["token", "texts", "toxic", "uses", "toxic_uses"]
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``prior`` is the weight of the corpus rate, in texts; ``lean`` the deviations
-    from it that make a token count, which must also have log-odds of ``least_odds``.
+    """``prior`` is the weight of the corpus rate, in uses of the token; ``lean`` the
+    deviations from it that make a token count, which must also have log-odds of ``least_odds``. ``drift`` is what an ordinary word loses:
+    about the share of toxic words in toxic texts.
     ``labelled_rows`` is how many labels are learnt from at most, which bounds the
     model too, and ``calibration_rows`` how many of these texts fit the logistic curve."""
 
     prior: float = 2.0
     lean: float = 5.0
     least_odds: float = 1.5
-    drift: float = 0.5
+    drift: float = 0.02
     labelled_rows: int = 200_000
     calibration_rows: int = 5_000
 
@@ -103,23 +106,31 @@ def evidence(segments: list[tuple[int, int, float]], length: int, decay: float)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and toxic texts, each token of a part stands."""
+    """In how many texts, and toxic texts, each token of a part stands, and how often.
+
+    Token 0 counts all words.
+    """
     reader = WordReader(HEADS)
     for part in slices(batches, "text"):
         words = reader.read(part.column("text"))
         row, toxic = words.row_of(), part.column("toxic").to_numpy().astype(np.int64)
+        yield _counts([0], [part.num_rows], [toxic.sum()], [len(row)], [toxic[row].sum()])
         for hashes in (*words.heads, words.hashes):
             there = np.flatnonzero(hashes)
             there = there[np.argsort(hashes[there], kind="stable")]
             token, text = hashes[there], row[there]
-            new = np.ones(len(token), dtype=bool)
-            new[1:] = (token[1:] != token[:-1]) | (text[1:] != text[:-1])
-            token, text = token[new], text[new]
+            if not len(token):
+                continue
             first = np.flatnonzero(np.diff(token, prepend=~token[:1]) != 0)
-            if len(first):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(token[first].view(np.int64)), pa.array(np.diff(np.append(first, len(token)))),
-                     pa.array(np.add.reduceat(toxic[text], first))], names=["token", "texts", "toxic"])
+            uses, toxic_uses = np.diff(np.append(first, len(token))), np.add.reduceat(toxic[text], first)
+            new = np.diff(text, prepend=-1) != 0
+            new[first] = True
+            yield _counts(token[first].view(np.int64), np.add.reduceat(new.astype(np.int64), first),
+                          np.add.reduceat(toxic[text] * new, first), uses, toxic_uses)
+
+
+def _counts(*columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=_COUNTS)
 
 
 def _tail_decay(clean_rates: np.ndarray, scores: np.ndarray, drift: float) -> float:
@@ -143,25 +154,27 @@ def train(labelled: DataFrame, settings: ToxicitySettings | None = None) -> Toxi
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna().withColumn(
         "fold", F.pmod(F.xxhash64("text"), F.lit(4)))
     counted = rows.filter("fold > 0")
-    texts, toxic, chars = counted.agg(F.count("*"), F.sum("toxic"), F.sum(F.octet_length("text"))).first()
+    texts, toxic = counted.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == texts:
         rate = min(max((toxic or 0) / max(texts, 1), 1e-6), 1 - 1e-6)
         return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), settings.drift,
                              slope=0.0, offset=log(rate / (1 - rate)))
     rate = toxic / texts
     lean = (F.col("toxic") - rate * F.col("texts")) / F.sqrt(F.col("texts") * rate * (1 - rate))
-    share = (F.col("toxic") + settings.prior * rate) / (F.col("texts") + settings.prior)
-    odds = F.log(share / (1 - share)) - log(rate / (1 - rate))
-    found = (counted.select("text", "toxic").mapInArrow(_count, "token bigint, texts bigint, toxic bigint")
-             .groupBy("token").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-             .withColumn("lean", lean).filter((F.col("lean") >= settings.lean) & (odds >= settings.least_odds))).toArrow()
+    counts = (counted.select("text", "toxic").mapInArrow(_count, ", ".join(f"{c} bigint" for c in _COUNTS))
+              .groupBy("token").agg(*[F.sum(c).alias(c) for c in _COUNTS[1:]]))
+    found = counts.filter((F.col("token") == 0) | (lean >= settings.lean)).toArrow()
     token = found.column("token").to_numpy().view(np.uint64)
     order = np.argsort(token)
-    n, k = (found.column(c).to_numpy().astype(float)[order] for c in ("texts", "toxic"))
-    scores = np.log((k + settings.prior * rate) / (n - k + settings.prior * (1 - rate))) - log(rate / (1 - rate))
-    model = ToxicityModel(token[order], scores, settings.drift)
-    clean_words = chars / 6 * (1 - rate)
-    model.decay = _tail_decay((n - k + 0.5) / clean_words / (len(HEADS) + 1), model.scores, settings.drift)
+    uses, toxic_uses = (found.column(c).to_numpy().astype(float)[order] for c in _COUNTS[3:])
+    words, toxic_words = (uses[0], toxic_uses[0]) if len(order) and token[order[0]] == 0 else (1.0, 0.5)
+    share = min(max(toxic_words / max(words, 1), 1e-6), 1 - 1e-6)
+    scores = (np.log((toxic_uses + settings.prior * share) / (uses - toxic_uses + settings.prior * (1 - share)))
+              - log(share / (1 - share)))
+    strong = (token[order] != 0) & (scores >= settings.least_odds)
+    model = ToxicityModel(token[order][strong], scores[strong], settings.drift)
+    clean_rates = (uses - toxic_uses + 0.5)[strong] / max(words * (1 - share), 1)
+    model.decay = _tail_decay(clean_rates / (len(HEADS) + 1), model.scores, settings.drift)
     sample = rows.filter("fold = 0").orderBy(F.xxhash64("text", F.lit(1))).limit(settings.calibration_rows)
     seen = score(sample.repartition(16), model, keep=["toxic"]).select("toxic", "evidence").toArrow()
     _fit_curve(model, *(seen.column(i).to_numpy().astype(float) for i in range(2)))

@@ -120,3 +120,19 @@ def test_toxic_texts_are_told_apart(spark):
 def test_labels_of_one_kind_give_the_rate(spark):
     data = spark.createDataFrame([("a", 0), ("b", 0)], "text string, toxic int")
     assert toxicity.score(data, toxicity.train(data)).first()["score"] < 0.01
+
+
+def test_stems_that_long_clean_texts_hold_by_chance(spark):
+    """Made-up texts: every tenth is short and has a stem three times, long clean ones have it once."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):
+        toxic = i % 10 == 0
+        words = sentence(rng, ["ba", "lo", "mi", "ku"], 100 if toxic else 900).split()
+        for _ in range(3 if toxic else i % 2):
+            words[rng.randrange(len(words))] = "grumpf" + rng.choice(["", "en", "t"])
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = toxicity.train(docs.filter("doc_id < 400"))
+    found = toxicity.score(docs.filter("doc_id >= 400").drop("toxic"), model).collect()
+    assert {r["doc_id"] for r in found if r["score"] >= 0.5} == set(range(400, 600, 10))
