@@ -23,6 +23,8 @@ import re
 import sys
 import zipfile
 import zlib
+from collections.abc import Iterator
+from itertools import batched, islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -34,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_SCHEMA = "file_name string, line_no int, cells array<string>, encoding string, error string"
+PART_LINES = 10_000  # lines in memory at a time
 _LONE_CR = "\uffff"  # never a character of text
 # What reading damaged bytes or workbooks raises.
 _UNREADABLE = (ValueError, LookupError, StopIteration, AttributeError, TypeError, EOFError, NotImplementedError,
@@ -50,16 +53,16 @@ def decode_bytes(content: bytes) -> tuple[str, str]:
         return content.decode("gbk"), "gbk"
 
 
-def split_records(text: str) -> list[list[str]]:
-    """Comma-separated records of a text file; an empty line has no cells.
+def split_records(text: str) -> Iterator[list[str]]:
+    """Comma-separated records of a text file, one by one; an empty line has no cells.
 
     Quoted fields may hold commas and line breaks. Records end at LF or CRLF;
     a lone CR is text, so it is masked while the csv module reads.
     """
     csv.field_size_limit(2**31 - 1)
     masked = re.sub("\r(?!\n)", _LONE_CR, text)
-    return [[cell.replace(_LONE_CR, "\r") for cell in row]
-            for row in csv.reader(io.StringIO(masked, newline="\n"))]
+    for row in csv.reader(io.StringIO(masked, newline="\n")):
+        yield [cell.replace(_LONE_CR, "\r") for cell in row]
 
 
 def _column_index(ref: str) -> int:
@@ -75,15 +78,31 @@ def _string(item) -> str:
     return "".join(t.text or "" for part in (item, *item.findall(f"{_NS}r")) for t in part.findall(f"{_NS}t"))
 
 
-def workbook_rows(content: bytes) -> list[tuple[int, list[str]]]:
-    """Row numbers and cell texts of the first worksheet (left-out cells as '')."""
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements ``tag`` of a workbook part, each forgotten once the next is asked for."""
+    with book.open(part) as xml:
+        around: list[ElementTree.Element] = []
+        for event, element in ElementTree.iterparse(xml, ("start", "end")):
+            if event == "start":
+                around.append(element)
+                continue
+            around.pop()
+            if element.tag == f"{_NS}{tag}":
+                yield element
+                (around[-1] if around else element).clear()
+
+
+def workbook_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
+    """Row numbers and cell texts of the first worksheet (left-out cells as '').
+
+    Rows are read one by one, so memory holds the shared strings and one row.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        names = set(book.namelist())
+        names, number = set(book.namelist()), 0
         shared = []
         if "xl/sharedStrings.xml" in names:
-            shared = [_string(si) for si in ElementTree.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{_NS}si")]
-        rows, number = [], 0
-        for row in ElementTree.fromstring(book.read(_first_sheet(book, names))).iter(f"{_NS}row"):
+            shared = [_string(si) for si in _elements(book, "xl/sharedStrings.xml", "si")]
+        for row in _elements(book, _first_sheet(book, names), "row"):
             number = int(row.get("r") or number + 1)
             cells: dict[int, str] = {}
             for c in row.iter(f"{_NS}c"):
@@ -96,8 +115,7 @@ def workbook_rows(content: bytes) -> list[tuple[int, list[str]]]:
                     if kind == "s" and value:
                         value = shared[int(value)]
                 cells[_column_index(ref) if ref else max(cells, default=-1) + 1] = value
-            rows.append((number, [cells.get(i, "") for i in range(max(cells, default=-1) + 1)]))
-        return rows
+            yield number, [cells.get(i, "") for i in range(max(cells, default=-1) + 1)]
 
 
 def _first_sheet(book: zipfile.ZipFile, names) -> str:
@@ -113,14 +131,13 @@ def _first_sheet(book: zipfile.ZipFile, names) -> str:
     return sorted(n for n in names if n.startswith("xl/worksheets/"))[0]
 
 
-def file_lines(file_name: str, content: bytes) -> list[tuple[int, list[str], str]]:
+def file_lines(file_name: str, content: bytes) -> Iterator[tuple[int, list[str], str]]:
     """(line_no, cells, encoding) of a report file's non-empty lines, by its name's format."""
     if ".xlsx" in file_name:
-        return [(number, row, "xlsx") for number, row in workbook_rows(content) if row]
-    if ".csv" in file_name or ".txt" in file_name:
+        yield from ((number, row, "xlsx") for number, row in workbook_rows(content) if row)
+    elif ".csv" in file_name or ".txt" in file_name:
         text, encoding = decode_bytes(content)
-        return [(i, row, encoding) for i, row in enumerate(split_records(text), start=1) if row]
-    return []
+        yield from ((i, row, encoding) for i, row in enumerate(split_records(text), start=1) if row)
 
 
 def decode_report_files(files: DataFrame) -> DataFrame:
@@ -134,12 +151,17 @@ def decode_report_files(files: DataFrame) -> DataFrame:
             for path, content in zip(batch["path"], batch["content"]):
                 name = posixpath.basename(path or "")
                 try:
-                    lines = [(name, *line, None) for line in file_lines(name, bytes(content))]
+                    lines = file_lines(name, bytes(content))
+                    parts = [tuple(islice(lines, PART_LINES))]
+                    # Damage may show at the end only, so a longer file is read through before any line is passed on.
+                    if sum(1 for _ in lines):
+                        parts = batched(file_lines(name, bytes(content)), PART_LINES)
                 except _UNREADABLE as problem:
-                    lines = [(name, None, None, None, f"{type(problem).__name__}: {problem}")]
-                for i in range(0, len(lines), 10_000):
-                    part = pd.DataFrame(lines[i:i + 10_000], columns=["file_name", "line_no", "cells", "encoding", "error"])
-                    yield part.astype({"line_no": "Int32"})
+                    parts = [[(None, None, None, f"{type(problem).__name__}: {problem}")]]
+                for part in parts:
+                    rows = pd.DataFrame([(name, *line) if len(line) == 4 else (name, *line, None) for line in part],
+                                        columns=["file_name", "line_no", "cells", "encoding", "error"])
+                    yield rows.astype({"line_no": "Int32"})
 
     return files.select("path", "content").mapInPandas(decode, LINES_SCHEMA)
 

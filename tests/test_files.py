@@ -1,6 +1,7 @@
 """File decoding on small made-up files."""
 
 import io
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ def test_utf8_then_gbk_fallback():
     text = "Type,Description\n注文,\"a, quoted\nline\"\n"
     assert files.decode_bytes(text.encode("utf-8")) == (text, "utf-8")
     assert files.decode_bytes(text.encode("gbk")) == (text, "gbk")
-    assert files.split_records(text) == [["Type", "Description"], ["注文", "a, quoted\nline"]]
+    assert list(files.split_records(text)) == [["Type", "Description"], ["注文", "a, quoted\nline"]]
 
 
 def test_first_sheet_with_shared_and_inline_strings():
@@ -41,17 +42,49 @@ def test_first_sheet_with_shared_and_inline_strings():
     with zipfile.ZipFile(buf, "w") as z:
         for name, text in parts.items():
             z.writestr(name, text)
-    rows = files.workbook_rows(buf.getvalue())
+    rows = list(files.workbook_rows(buf.getvalue()))
     assert rows == [(1, ["Campaign", "", "Spend"]), (5, ["AK101", "", "1.5"])]
     assert [r[0] for r in files.file_lines("VUS-A-01W-1.xlsx", buf.getvalue())] == [1, 5]
-    assert files.file_lines("AUS-A-01W-1.pdf", b"%PDF") == []
+    assert list(files.file_lines("AUS-A-01W-1.pdf", b"%PDF")) == []
 
 
 def test_line_ends_and_empty_lines():
-    lines = files.file_lines("PUS-A-01W-1.txt", b'\xef\xbb\xbfa ,"b\r\n""c"""\r\n\nd\re,\n')
+    lines = list(files.file_lines("PUS-A-01W-1.txt", b'\xef\xbb\xbfa ,"b\r\n""c"""\r\n\nd\re,\n'))
     assert lines == [(1, ["\ufeffa ", 'b\r\n"c"'], "utf-8"), (3, ["d\re", ""], "utf-8")]
 
 
+def workbook(rows, end="</sheetData></worksheet>"):
+    """A made-up workbook of two columns."""
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="r1" Target="worksheets/s1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/s1.xml", f"<worksheet {ns}><sheetData>" + "".join(
+            f"<row><c><v>{i}</v></c><c><v>x{i}</v></c></row>" for i in range(rows)) + end)
+    return buf.getvalue()
+
+
+def test_memory_does_not_grow_with_the_rows_of_a_sheet():
+    peaks = []
+    for rows in (2_000, 40_000):
+        content = workbook(rows)
+        tracemalloc.start()
+        assert sum(1 for _ in files.workbook_rows(content)) == rows
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_long_workbooks_come_whole_or_not_at_all(spark):
+    rows = [("AUS-A-01W-1.xlsx", workbook(25_000)), ("AUS-A-01W-2.xlsx", workbook(25_000, end="</broken>"))]
+    found = files.decode_report_files(spark.createDataFrame(rows, "path string, content binary"))
+    good = found.filter("error IS NULL")
+    assert good.count() == good.filter("file_name LIKE '%-1.xlsx' AND cells[1] = concat('x', line_no - 1)").count() == 25_000
+    assert [r.file_name for r in found.filter("error IS NOT NULL").collect()] == ["AUS-A-01W-2.xlsx"]
+
+
 def test_unreadable_files_are_recorded_and_stop_no_others(spark):
     rows = [("in/AUS-A-01W-1.csv", b"a,b\n"), ("AUS-A-01W-2.csv", b"\xff\xff"), ("AUS-A-01W-3.xlsx", b"PK"),
             ("AUS-A-01W-4.csv", None), ("AUS-A-01W-5.csv", b""), ("AUS-A-01W-6.pdf", b"%")]
