@@ -67,6 +67,8 @@ def _new_files(spark: SparkSession, listing: DataFrame, status_path: str, batch_
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write a batch; rows of a partition go to few tasks, so the number of files doesn't grow with that of tasks."""
+    df = df.hint("rebalance", *partitions) if partitions else df
     (df.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", *partitions).parquet(path))
@@ -247,7 +249,7 @@ class AccountSummaries:
                          & F.col("account").eqNullSafe(F.col("a")), "left_semi")
         summary = st_ops.settlement_summary(st_ops.SettlementCube.from_sums(st_ops.add_sums(mine), self.catalogue))
         (summary.withColumns({"country_part": F.col("country"), "account_part": F.col("account")})
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .hint("rebalance", "country_part", "account_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("country_part", "account_part").parquet(self.summary_path))
         if batch_id % self.fold == self.fold - 1:
             _write_batch(st_ops.add_sums(sums), self.folded_path, batch_id)

@@ -77,3 +77,24 @@ def test_streamed_spend_and_summary_equal_batch_results(spark, small_store, list
     batch = st_ops.settlement_summary(
         st_ops.SettlementCube(settlement_fact(st), st.txn_rules, st.product_codes))
     assert _same(summaries.result(), batch.select(*summaries.result().columns))
+
+
+def test_a_batch_writes_one_file_for_each_partition(spark, tmp_path):
+    # Made-up lines, dealt over many tasks: two files of one country and week, one of another.
+    header = ["date/time", "sku", "total"]
+    rows = [(name, n, header if n == 1 else ["1 Jan", f"S{n}", f"{n},5"])
+            for name in ("PUS-A-01W-1.xlsx", "PUS-B-01W-1.xlsx", "PJP-A-02W-1.xlsx") for n in range(1, 60)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, cells array<string>").repartition(8)
+    names = spark.createDataFrame([(1, "date/time", "date_time"), (2, "sku", "sku"), (3, "total", "total")],
+                                  "ord int, org_column_name string, new_column_name string")
+    listing = lines.select("file_name").distinct().withColumn("landed_at", F.lit("2024-01-01").cast("timestamp"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        job = landing.FactIngest(spark, lambda: lines, names, str(tmp_path / "f"), settlement=True)
+        fact = job.process(listing, 0)
+    finally:
+        spark.conf.unset(setting)
+    assert fact.count() == 3 * 58 and fact.agg(F.sum("total")).first()[0] == 3 * sum(n + 0.5 for n in range(2, 60))
+    folders = [os.path.dirname(f) for f in fact.inputFiles()]
+    assert len(folders) == len(set(folders)) == 2
