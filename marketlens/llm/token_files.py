@@ -23,7 +23,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ END_ID = 2
 SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 MANIFEST, MAGIC = "_planes", b"PLANES01"
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
+_MOST_PIECES = 1 << 20  # that a worker keeps; each has few values here
 _NO_ID = -(1 << 63)  # stands for a null id; such documents come first, as in Spark's order
 
 
@@ -228,10 +229,16 @@ class PlaneSettings:
     file_ids: int = 1 << 26
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary) -> tuple[ByteLevelEncoder, PieceTable]:
+    """An encoder and its table. A worker has one broadcast object for all its tasks of a job, so they share these."""
+    work = ByteLevelEncoder(vocabulary.value)
+    return work, PieceTable(lambda texts: {"ids": work(texts)}, _MOST_PIECES)
+
+
 def _writer(vocabulary, end_id: int, folder: str, settings: PlaneSettings):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = ByteLevelEncoder(vocabulary.value)
-        table = PieceTable(lambda texts: {"ids": work(texts)})
+        work, table = _encoder(vocabulary)
         special = [t.content for t in work.tokenizer.get_added_tokens_decoder().values()]
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)

@@ -13,14 +13,15 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import cache
-from itertools import chain, islice
+from itertools import chain, compress, islice
 
 import numpy as np
 
 # White space other than the plain space: a run of it may hold several tokens.
 _SPACES = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f" ?(?:[^ ]*+(?<=[ {_SPACES}]) )*+[^ ]*+")
-_LETTERS = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
+_LOOSE = re.compile(f"[ {_SPACES}\\x00] |\\x00")
+_JOINED = 1000  # pieces that are encoded as one text
 _MOST_PIECES, _MOST_TEXT = 1 << 19, 1 << 24  # pieces and characters that a table keeps between parts
 
 
@@ -36,6 +37,9 @@ def vocabulary_path(name: str, path: str | None = None) -> str:
 
 def pieces(text: str) -> list[str]:
     """Cut before every space that follows a character other than white space."""
+    if not _LOOSE.search(text):  # every space is such a place
+        found = text.replace(" ", "\0 ").split("\0")
+        return found if found[0] else found[1:]
     found = _PIECE.findall(text)
     return found[:-1] if found[-1] == "" else found
 
@@ -64,11 +68,12 @@ class PieceTable:
 
     ``work`` takes a list of pieces and returns, for each named column, the
     values of all pieces in a row and the number of values of each piece. A full
-    table forgets the pieces it met last; common ones come early.
+    table forgets the pieces it met last; common ones come early. It is full with
+    ``most`` pieces, or with much text.
     """
 
-    def __init__(self, work: Callable[[list[str]], dict[str, tuple[np.ndarray, np.ndarray]]]) -> None:
-        self._work = work
+    def __init__(self, work: Callable[[list[str]], dict[str, tuple[np.ndarray, np.ndarray]]], most: int | None = None) -> None:
+        self._work, self._most = work, most or _MOST_PIECES
         self._numbers, self._held, self.used = _Numbers(), 0, 0
         self._values: dict[str, np.ndarray] = {}
         self._starts: dict[str, np.ndarray] = {}
@@ -83,7 +88,7 @@ class PieceTable:
 
     def read(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of every piece of ``texts``, and where each text's pieces begin."""
-        if self.used > _MOST_PIECES or self._held > _MOST_TEXT:
+        if self.used > self._most or self._held > _MOST_TEXT:
             self._forget()
         numbers, counts = [], [0]
         for text in texts:
@@ -131,8 +136,8 @@ class ByteLevelEncoder:
     """Encodes pieces with a byte-level BPE tokenizer of the tokenizers library.
 
     ``content`` is the tokenizer's JSON file. With ``special_text`` the strings
-    of special tokens in a text are plain text. A piece of Latin letters alone
-    is one word to the tokenizer's splitter, so it goes straight to the model.
+    of special tokens in a text are plain text. Pieces between two cuts are encoded
+    many at a time, as one text, and the sizes of the tokens tell where each ends.
     """
 
     def __init__(self, content: bytes, special_text: bool = False) -> None:
@@ -143,25 +148,44 @@ class ByteLevelEncoder:
         self.tokenizer.encode_special_tokens = special_text
         parts = json.loads(content)
         splitter = parts.get("pre_tokenizer") or {}
-        self._model = self.tokenizer.model if (
-            splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-            and not parts.get("normalizer") and parts["model"]["type"] == "BPE") else None
+        self._joins = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
+                       and not parts.get("normalizer") and parts["model"]["type"] == "BPE")
+        self._added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        names = self.tokenizer.get_vocab()
+        self._sizes = np.zeros(max(names.values(), default=0) + 1, dtype=np.int64)  # a character of a name is a byte
+        self._sizes[np.fromiter(names.values(), np.int64, len(names))] = np.fromiter(map(len, names), np.int64, len(names))
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``texts`` one after the other, and how many each has."""
-        ids: list = [None] * len(texts)
-        if self._model is not None:
-            tokenize, signs = self._model.tokenize, byte_signs()
-            for i, text in enumerate(texts):
-                if _LETTERS.fullmatch(text):
-                    ids[i] = [t.id for t in tokenize(text.encode().decode("latin-1").translate(signs))]
-        rest = [i for i, done in enumerate(ids) if done is None]
-        found = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
-        for i, one in zip(rest, found, strict=True):
-            ids[i] = one.ids
+        inner = np.fromiter((self._joins and t[:1] == " " and not t[-1].isspace() for t in texts), bool, len(texts))
+        joined = list(compress(texts, inner))
+        found = [self._joined(joined[a:a + _JOINED]) for a in range(0, len(joined), _JOINED)]
+        lengths = np.zeros(len(texts), dtype=np.int64)
+        single, lengths[~inner] = self._single(list(compress(texts, ~inner)))
+        if not found:
+            return single, lengths
+        lengths[inner] = np.concatenate([n for _, n in found])
+        ids, of_inner = np.zeros(int(lengths.sum()), dtype=np.int64), np.repeat(inner, lengths)
+        ids[of_inner], ids[~of_inner] = np.concatenate([i for i, _ in found]), single
+        return ids, lengths
+
+    def _single(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum())), lengths
 
+    def _joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_single``, for pieces that begin with a space and don't end with white space."""
+        text = "".join(texts)
+        if not any(name in text for name in self._added):
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int64)
+            token_ends = np.cumsum(self._sizes[ids])
+            ends = np.cumsum(np.fromiter(map(len, map(str.encode, texts)), np.int64, len(texts)))
+            last = np.searchsorted(token_ends, ends)
+            if len(ids) and last[-1] == len(ids) - 1 and (token_ends[last] == ends).all():
+                return ids, np.diff(last, prepend=-1)
+        return self._single(texts)
+
 
 @cache
 def byte_signs() -> dict[int, int]:

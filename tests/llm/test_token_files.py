@@ -87,3 +87,30 @@ def test_job_over_a_corpus_folder(spark, tokenizer, tmp_path):
             crc = zlib.crc32(np.array(ids, dtype="<u4").tobytes())
             assert tuple(row) == (doc_id, start, len(ids), crc)
             start += len(ids)
+
+
+def test_pieces_are_encoded_together(tokenizer, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], T.VOCABULARY), "rb") as file:
+        content = file.read()
+    words = [f" w{i}é{'#' * (i % 3)}" for i in range(2500)] + ["  two", " a\n b", " don't", " 日本語", " ½"]
+    singles, single = [], tokenizing.ByteLevelEncoder._single
+    monkeypatch.setattr(tokenizing.ByteLevelEncoder, "_single", lambda self, texts: singles.extend(texts) or single(self, texts))
+    for special_text in (False, True):
+        work = tokenizing.ByteLevelEncoder(content, special_text)
+        tokenizer.encode_special_tokens = special_text
+        # A special token's name in a text (made up for the test), first words and ends with white space stand alone.
+        for texts, alone in ((words, []), (["first", *words, " end\n", ""], ["first", " end\n", ""]), ([" <|endoftext|>x", " b"], None)):
+            singles.clear()
+            ids, lengths = work(texts)
+            wanted = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+            assert [len(w) for w in wanted] == lengths.tolist() and sum(wanted, []) == ids.tolist()
+            assert alone is None or singles == alone
+    tokenizer.encode_special_tokens = False
+
+
+def test_quick_cuts_equal_the_pattern():
+    rng = np.random.default_rng(7)
+    for _ in range(3000):
+        text = "".join(rng.choice(list("ab   .\n\x00\xa0é"), rng.integers(0, 9)))
+        found = tokenizing._PIECE.findall(text)
+        assert pieces(text) == (found if found[-1] else found[:-1])
